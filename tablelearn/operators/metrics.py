@@ -91,20 +91,39 @@ def accuracy(df: DataFrame, by: list[str], y_true: str, y_pred: str) -> DataFram
                                F.coalesce(F.avg((_c(y_true) == _c(y_pred)).cast("double")), F.lit(0.0)).alias("accuracy"))
 
 
-def curve_counts(scored: DataFrame, keys: list[str], score: str, positive: str) -> DataFrame:
-    """Cumulative positive/negative counts at each distinct score, highest first.
+SCORE_BUCKETS = 1024
 
-    Counts per distinct score come from an aggregation; the running sum is a window
-    partitioned by the curve keys over that (much smaller) distinct-score table, so
-    whole tie groups count together and no window spans all rows of the data.
+
+def curve_counts(scored: DataFrame, keys: list[str], score: str, positive: str,
+                 buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Per curve (`keys`) and distinct score t, highest first: own positive/negative
+    counts, cumulative counts of rows scoring >= t, and the 0-based position of t.
+
+    Scores are probabilities in [0, 1]. A two-level prefix sum keeps every window
+    small: distinct scores fall into fixed score buckets, bucket totals get running
+    sums over at most `buckets` rows per curve, and a window per (curve, bucket)
+    adds the within-bucket part. No window spans a whole curve.
     """
     per = scored.groupBy(*keys, F.col(score).alias("threshold")).agg(
-        F.sum(F.col(positive).cast("long")).alias("_p"),
-        F.sum((~F.col(positive)).cast("long")).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return (per.withColumn("cum_pos", F.sum("_p").over(w)).withColumn("cum_neg", F.sum("_n").over(w))
-            .withColumn("point", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("threshold").desc())))
-            .drop("_p", "_n"))
+        F.sum(F.col(positive).cast("long")).alias("own_pos"),
+        F.sum((~F.col(positive)).cast("long")).alias("own_neg"))
+    per = per.withColumn("_b", F.least(F.greatest(F.floor(F.col("threshold") * buckets), F.lit(0)),
+                                       F.lit(buckets - 1)).cast("int"))
+    tot = per.groupBy(*keys, "_b").agg(F.sum("own_pos").alias("_bp"), F.sum("own_neg").alias("_bn"),
+                                       F.count(F.lit(1)).alias("_bc"))
+    higher = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tot = (tot.withColumn("_op", F.coalesce(F.sum("_bp").over(higher), F.lit(0)))
+              .withColumn("_on", F.coalesce(F.sum("_bn").over(higher), F.lit(0)))
+              .withColumn("_oc", F.coalesce(F.sum("_bc").over(higher), F.lit(0)))
+              .drop("_bp", "_bn", "_bc"))
+    inner = Window.partitionBy(*keys, "_b").orderBy(F.col("threshold").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    per = (per.join(tot, keys + ["_b"])
+              .withColumn("cum_pos", F.col("_op") + F.sum("own_pos").over(inner))
+              .withColumn("cum_neg", F.col("_on") + F.sum("own_neg").over(inner))
+              .withColumn("pos_index", (F.col("_oc") + F.count(F.lit(1)).over(inner) - 1).cast("int"))
+              .drop("_b", "_op", "_on", "_oc"))
+    return per
 
 
 def abs_error_box(df: DataFrame, by: list[str], err: Column) -> DataFrame:
