@@ -369,7 +369,7 @@ def house_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         rows += [("ridge", lam, t, c) for t, c in lin.ridge_fit(m, lam, names).rows()]
     start = None
     for lam in sorted(lasso_l, reverse=True):
-        model = lin.lasso_fit(m, lam, names, tol=1e-13, max_sweeps=20000, start=start)
+        model = lin.lasso_fit(m, lam, names, tol=1e-13, start=start)
         start = model.coef
         rows += [("lasso", lam, t, c) for t, c in model.rows()]
     path = spark.createDataFrame(rows, "method string, lambda double, term string, coef double")
