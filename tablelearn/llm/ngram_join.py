@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.words import in_parts, mixed, words_of
+from tablelearn.llm.words import in_parts, mixed, small_batches, words_of
 from tablelearn.session import ensure_checkpoint_dir
 
 #: Buckets in which all n-grams of the corpus are counted, to tell frequent ones.
@@ -73,7 +73,7 @@ def count_ngrams(rows: DataFrame, n: int) -> np.ndarray:
     """Number of documents with an n-gram in each bucket, summed over n-grams; all documents count."""
     def run(batches):
         counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for hashes in ngram_hashes(batch.column(1).to_pylist(), n):
                 short = np.unique(hashes) >> np.uint64(64 - HASH_BITS)
                 np.add.at(counts, (short % np.uint64(BUCKETS)).astype(np.int64), 1)
@@ -106,7 +106,7 @@ def similar_groups(rows: DataFrame, percent: int = 80, n: int = 5, text_col: str
     classes, partners = frequency_classes(count_ngrams(source, n))
 
     def describe(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for hashes in ngram_hashes(batch.column(1).to_pylist(), n):
                 tokens = tokens_of(hashes, classes)
@@ -133,6 +133,7 @@ def similar_groups(rows: DataFrame, percent: int = 80, n: int = 5, text_col: str
 
     nearest = (meetings.where("doc != hub").groupBy("doc", "hub").agg(F.count("*").alias("n"))
                .groupBy("doc").agg(F.max(F.struct("n", F.negative("hub").alias("hub"))).alias("best"))
+               .join(sets.select("doc", "asked"), "doc").where("best.n >= asked")
                .select(F.col("doc").alias("a"), F.negative("best.hub").alias("b")))
     links = checked_pairs(source, nearest, classes, percent, n)
     group = connected_components(links)
@@ -175,7 +176,7 @@ def checked_pairs(source: DataFrame, pairs: DataFrame, classes: np.ndarray, perc
         marks[(bucket - 1) * width:bucket * width] = np.frombuffer(bits, np.uint8)
 
     def collect_sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             at = batch.column(2).to_numpy()
             wanted = np.flatnonzero(marks[at >> 3] >> (at & 7).astype(np.uint8) & 1)
             batch = batch.take(pa.array(wanted))

@@ -69,6 +69,13 @@ def words_of(texts: list[bytes]) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, begins), sums)
 
 
+def small_batches(batches, rows: int = 1000):
+    """The same Arrow batches in slices of a few rows, to bound what is made of each."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def in_parts(texts: list[bytes]) -> Iterator[slice]:
     """Slices of the list with about BYTES_AT_ONCE of text each."""
     start = size = 0
