@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablelearn.llm.words import Words, in_parts, mixed, words_of
 
 #: Weights of the features of words, which share them by hash.
-SLOTS = 1 << 18
+SLOTS = 1 << 21
 #: A word is seen as itself and by its first bytes.
 PREFIXES = (3, 4, 5, 6)
 #: Longest stretch of words that the field is trained on at once, and steps of the training.
@@ -21,6 +21,8 @@ STRETCH, STEPS = 128, 25
 #: all features does so by accident.
 LEAST_RATIO, ACCIDENT = 20.0, 0.01
 STRENGTH_LIMIT = 30.0
+#: Smaller chances are left out of a text's score; a long text would gather many of them.
+LEAST_CHANCE = 0.1
 
 
 @dataclass
@@ -91,6 +93,7 @@ def word_odds(slots: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray
 
 def document_features(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A constant, the chance of any toxic word, and the logarithm of their expected number, by text."""
+    chance = np.where(chance >= LEAST_CHANCE, chance, 0.0)
     sums = np.concatenate([[0.0], np.cumsum(chance)])
     nones = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(chance, 1 - 1e-9)))])
     expected = np.maximum(sums[first[1:]] - sums[first[:-1]], 0)
