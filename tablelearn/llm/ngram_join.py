@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.storage import stored
 from tablelearn.llm.words import in_parts, mixed, small_batches, words_of
-from tablelearn.session import ensure_checkpoint_dir
+from tablelearn.session import work_dir
 
 #: Buckets in which all n-grams of the corpus are counted, to tell frequent ones.
 BUCKETS = 1 << 16
@@ -97,10 +98,10 @@ def similar_groups(rows: DataFrame, percent: int = 80, n: int = 5, text_col: str
 
     Equal sets are joined first. Every other document offers a prefix of its rarest n-grams, the longer the more
     candidates it is expected to meet, and a pair is only checked if it shares as many of them as the prefix was
-    lengthened by. Each document is first checked against the one it shares most with; then all remaining candidates
-    from different groups are checked, so no link between groups is missed, and large groups aren't paired out.
+    lengthened by. Documents that share many form families, inside which only differences to the head are compared, so
+    large groups of copies aren't paired out; candidates from different families are compared in full.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
+    folder = work_dir(rows.sparkSession, "similar-groups")
     source = rows.select(F.col(key_col).cast("long").alias("doc"),
                          F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     classes, partners = frequency_classes(count_ngrams(source, n))
@@ -123,37 +124,39 @@ def similar_groups(rows: DataFrame, percent: int = 80, n: int = 5, text_col: str
                  pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
                 names=["doc", "size", "asked", "one", "two", "prefix"])
 
-    described = source.mapInArrow(
-        describe, "doc long, size long, asked int, one long, two long, prefix array<long>").checkpoint()
+    described = stored(source.mapInArrow(
+        describe, "doc long, size long, asked int, one long, two long, prefix array<long>"), f"{folder}/described")
     sets = described.where("size > 0 and doc is not null").groupBy("size", "one", "two").agg(
         F.min("doc").alias("doc"), F.first("asked").alias("asked"), F.first("prefix").alias("prefix"))
     offers = sets.select("doc", F.explode("prefix").alias("token"))
     shared = offers.groupBy("token").agg(F.count("*").alias("n"), F.min("doc").alias("hub")).where("n > 1")
-    meetings = offers.join(shared.select("token", "hub"), "token").checkpoint()
+    meetings = stored(offers.join(shared.select("token", "hub"), "token"), f"{folder}/meetings")
 
+    size_and_asked = sets.select("doc", "size", "asked")
     nearest = (meetings.where("doc != hub").groupBy("doc", "hub").agg(F.count("*").alias("n"))
                .groupBy("doc").agg(F.max(F.struct("n", F.negative("hub").alias("hub"))).alias("best"))
-               .join(sets.select("doc", "asked"), "doc").where("best.n >= asked")
+               .join(size_and_asked, "doc").where("2 * best.n >= asked")
                .select(F.col("doc").alias("a"), F.negative("best.hub").alias("b")))
-    links = checked_pairs(source, nearest, classes, percent, n)
-    group = connected_components(links)
-
-    facts = sets.select("doc", "size", "asked").join(group.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "doc", "size", "asked", F.coalesce("component", "doc").alias("component"))
-    met = meetings.select("token", "doc").join(facts, "doc")
-    mixed_tokens = (met.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low < high").select("token"))
-    open_offers = met.join(mixed_tokens, "token").checkpoint()
-    other = open_offers.select("token", *[F.col(c).alias(f"{c}_b") for c in ("doc", "size", "asked", "component")])
-    remaining = (open_offers.join(other, "token")
-                 .where((F.col("component") != F.col("component_b"))
-                        & ((F.col("size") < F.col("size_b"))
-                           | (F.col("size") == F.col("size_b")) & (F.col("doc") < F.col("doc_b")))
-                        & (F.col("size") * 100 >= F.col("size_b") * percent))
-                 .groupBy("doc", "doc_b").agg(F.count("*").alias("n"), F.first(F.least("asked", "asked_b")).alias("asked"))
-                 .where("n >= asked").select(F.col("doc").alias("a"), F.col("doc_b").alias("b")))
-    more = checked_pairs(source, remaining, classes, percent, n)
-    group = connected_components(group.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    families = connected_components(nearest).withColumnRenamed("component", "family")
+    members = stored(family_members(source, families, classes, percent, n), f"{folder}/members")
+    links = stored(links_in_families(members, percent), f"{folder}/family-links")
+
+    met = meetings.select("token", "doc").join(size_and_asked, "doc").join(
+        members.select(F.col("node").alias("doc"), "family"), "doc", "left").withColumn("family", F.coalesce("family", "doc"))
+    across = (met.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+              .where("low < high").select("token"))
+    offered = stored(met.join(across, "token"), f"{folder}/offered")
+    other = offered.select("token", *[F.col(c).alias(f"{c}_b") for c in ("doc", "size", "asked", "family")])
+    candidates = (offered.join(other, "token")
+                  .where((F.col("family") != F.col("family_b"))
+                         & ((F.col("size") < F.col("size_b"))
+                            | (F.col("size") == F.col("size_b")) & (F.col("doc") < F.col("doc_b")))
+                         & (F.col("size") * 100 >= F.col("size_b") * percent))
+                  .groupBy("doc", "doc_b").agg(F.count("*").alias("n"), F.first(F.least("asked", "asked_b")).alias("asked"))
+                  .where("n >= asked").select(F.col("doc").alias("a"), F.col("doc_b").alias("b")))
+    candidates = stored(candidates, f"{folder}/candidates")
+    across_links = stored(links_of_pairs(source, candidates, classes, percent, n), f"{folder}/across-links")
+    group = connected_components(links.union(across_links))
 
     same = ["size", "one", "two"]
     first = sets.select(*same, F.col("doc").alias("node")).join(group, "node", "left").select(
@@ -164,10 +167,8 @@ def similar_groups(rows: DataFrame, percent: int = 80, n: int = 5, text_col: str
         .alias("component_id"))
 
 
-def checked_pairs(source: DataFrame, pairs: DataFrame, classes: np.ndarray, percent: int, n: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets of n-grams are similar enough, compared in full."""
-    pairs = pairs.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+def token_sets(source: DataFrame, needed: DataFrame, classes: np.ndarray, n: int) -> DataFrame:
+    """All n-grams of the documents in `needed` (doc): (doc, tokens). A bit per document spares most others the work."""
     bit = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
     marks = np.zeros(MARKS // 8, np.uint8)
     width = 4096
@@ -184,9 +185,58 @@ def checked_pairs(source: DataFrame, pairs: DataFrame, classes: np.ndarray, perc
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["doc", "tokens"])
 
-    tokens = (source.where("doc is not null").withColumn("bit", bit).mapInArrow(collect_sets, "doc long, tokens array<long>")
-              .join(needed, "doc", "left_semi"))
+    return (source.where("doc is not null").withColumn("bit", bit)
+            .mapInArrow(collect_sets, "doc long, tokens array<long>").join(needed, "doc", "left_semi"))
+
+
+def links_of_pairs(source: DataFrame, pairs: DataFrame, classes: np.ndarray, percent: int, n: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets of n-grams are similar enough, compared in full."""
+    tokens = token_sets(source, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), classes, n)
     both = (pairs.join(tokens.select(F.col("doc").alias("a"), F.col("tokens").alias("tokens_a")), "a")
             .join(tokens.select(F.col("doc").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(common * 100 >= (F.size("tokens_a") + F.size("tokens_b") - common) * percent).select("a", "b")
+
+
+def family_members(source: DataFrame, families: DataFrame, classes: np.ndarray, percent: int, n: int) -> DataFrame:
+    """Members of families (node, family) by their difference to the document that names the family, its head.
+
+    `difference` holds the n-grams that only one of both has, and `excess` is high * |difference| - low * |member|, with
+    low = 100 - percent and high = 100 + percent. Documents that have less than about a third in common with the head are left out.
+    """
+    needed = families.select(F.explode(F.array("node", "family")).alias("doc")).distinct()
+    tokens = token_sets(source, needed, classes, n)
+    both = (families.join(tokens.withColumnRenamed("doc", "node"), "node")
+            .join(tokens.select(F.col("doc").alias("family"), F.col("tokens").alias("head")), "family"))
+    return both.select(
+        "node", "family", F.size("tokens").alias("size"), F.size("head").alias("head_size"),
+        F.array_sort(F.concat(F.array_except("tokens", "head"), F.array_except("head", "tokens"))).alias("difference")
+    ).where(F.size("difference") < F.greatest("size", "head_size")).withColumn(
+        "excess", F.size("difference") * (100 + percent) - F.col("size") * (100 - percent))
+
+
+def links_in_families(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each family, without pairing it out.
+
+    Two sets x and y of a family with the head h are similar if their differences to it share at least
+    (excess(x) + excess(y)) / (2 * high) n-grams. Members similar to the head have an excess of low * |h| at most and are
+    linked through it. Any other link has an end with a greater excess, so the differences must share much, and a
+    short prefix of their rarest n-grams tells which pairs can.
+    """
+    low, high = 100 - percent, 100 + percent
+    room = F.col("head_size") * low
+    near_head = F.col("excess") <= room
+
+    def prefix(least_shared) -> Column:
+        length = F.size("difference") - F.greatest(F.lit(1), F.ceil(least_shared / (2 * high))).cast("int") + 1
+        return F.explode(F.slice("difference", 1, F.greatest(F.lit(0), length)))
+
+    far = members.where(~near_head).select("family", F.col("node").alias("a"), prefix(F.col("excess") - room).alias("token"))
+    every = members.select("family", F.col("node").alias("b"), prefix(F.col("excess") + room + 1).alias("token"))
+    pairs = far.join(every, ["family", "token"]).where("a != b").select("a", "b").distinct()
+    facts = members.select("node", "difference", "excess")
+    shared = F.size(F.array_intersect("difference_a", "difference_b"))
+    close = (pairs.join(facts.toDF("a", "difference_a", "excess_a"), "a")
+             .join(facts.toDF("b", "difference_b", "excess_b"), "b")
+             .where(shared * (2 * high) >= F.col("excess_a") + F.col("excess_b")))
+    return members.where(near_head).select(F.col("node").alias("a"), F.col("family").alias("b")).union(close.select("a", "b"))

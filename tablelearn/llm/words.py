@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text that are hashed together; a longer text is taken alone.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
