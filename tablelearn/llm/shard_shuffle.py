@@ -26,20 +26,32 @@ def uniform(*values: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
 
 
+def with_value(value: Column, result) -> Column:
+    """`result` of a value that is computed once, however often the expression uses it."""
+    return F.element_at(F.transform(F.array(value), result), 1)
+
+
 def hypergeometric(total: Column, marked: Column, taken: Column, chance: Column) -> Column:
     """How many of `taken` rows out of `total` are among the `marked` ones; `chance` is the place in the distribution."""
     n, total_d = taken.cast("double"), F.greatest(total, F.lit(1)).cast("double")
     mean = n * marked / total_d
     deviation = F.sqrt(F.greatest(F.lit(0.0), mean * (1 - marked / total_d) * (total_d - n)
                                   / F.greatest(total_d - 1, F.lit(1.0))))
-    least, most = F.greatest(F.lit(0), taken + marked - total), F.least(taken, marked)
-    first = F.greatest(least, F.floor(mean - DRAWN_DEVIATIONS * deviation))
-    last = F.greatest(first, F.least(most, F.ceil(mean + DRAWN_DEVIATIONS * deviation)))
     unmarked = total - marked
-    at_first = F.exp(log_factorial(marked) - log_factorial(first) - log_factorial(marked - first)
-                     + log_factorial(unmarked) - log_factorial(taken - first)
-                     - log_factorial(unmarked - taken + first)
-                     - log_factorial(total) + log_factorial(taken) + log_factorial(total - taken))
+
+    def from_range(x: Column) -> Column:
+        """Adds up the chances of the possible counts from the first one on, until they reach `chance`."""
+        first = F.greatest(F.lit(0), taken - unmarked, F.floor(x.mean - DRAWN_DEVIATIONS * x.deviation))
+        last = F.least(taken, marked, F.ceil(x.mean + DRAWN_DEVIATIONS * x.deviation))
+        return with_value(F.struct(first.alias("first"), F.greatest(first, last).alias("last")), drawn)
+
+    def drawn(x: Column) -> Column:
+        at_first = F.exp(log_factorial(marked) - log_factorial(x.first) - log_factorial(marked - x.first)
+                         + log_factorial(unmarked) - log_factorial(taken - x.first)
+                         - log_factorial(unmarked - taken + x.first)
+                         - log_factorial(total) + log_factorial(taken) + log_factorial(total - taken))
+        start = F.struct(at_first.alias("p"), chance.alias("rest"), x.first.alias("drawn"))
+        return F.aggregate(F.sequence(x.first, x.last), start, step, lambda state: state.drawn)
 
     def step(state: Column, x: Column) -> Column:
         odds = ((marked - x).cast("double") * (taken - x)
@@ -47,19 +59,23 @@ def hypergeometric(total: Column, marked: Column, taken: Column, chance: Column)
         return F.struct((state.p * odds).alias("p"), (state.rest - state.p).alias("rest"),
                         F.when(state.rest >= 0, x).otherwise(state.drawn).alias("drawn"))
 
-    start = F.struct(at_first.alias("p"), chance.alias("rest"), first.alias("drawn"))
-    return F.aggregate(F.sequence(first, last), start, step, lambda state: state.drawn)
+    return with_value(F.struct(mean.alias("mean"), deviation.alias("deviation")), from_range)
 
 
-def drawn_from_shards(room: Column, shards: int, taken: Column, *key: Column) -> Column:
+def drawn_from_shards(room: Column, taken: Column, *key: Column) -> Column:
     """How many of `taken` rows go to each shard, if all rows with room in the shards are equally likely."""
-    def step(state: Column, i: Column) -> Column:
-        total = F.aggregate(F.slice(room, i + 1, shards), F.lit(0).cast("long"), lambda a, b: a + b)
-        drawn = hypergeometric(total, F.element_at(room, i + 1), state.rest, uniform(*key, i))
-        return F.struct(F.concat(state.counts, F.array(drawn)).alias("counts"), (state.rest - drawn).alias("rest"))
+    def step(state: Column, marked: Column) -> Column:
+        drawn = hypergeometric(state.total, marked, state.rest, uniform(*key, F.size(state.counts)))
+        return with_value(drawn, lambda x: F.struct(
+            F.concat(state.counts, F.array(x)).alias("counts"), (state.rest - x).alias("rest"),
+            (state.total - marked).alias("total")))
+
+    start = F.struct(F.array().cast("array<bigint>").alias("counts"), taken.alias("rest"), sum_of(room).alias("total"))
+    return F.aggregate(room, start, step, lambda state: state.counts)
+
 
-    start = F.struct(F.array().cast("array<bigint>").alias("counts"), taken.alias("rest"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(shards - 1)), start, step, lambda state: state.counts)
+def sum_of(counts) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
 def communication_matrix(sizes: DataFrame, room: list[int], partitions: int, seed: int) -> DataFrame:
@@ -78,13 +94,13 @@ def communication_matrix(sizes: DataFrame, room: list[int], partitions: int, see
         lower = (sizes.select(F.shiftright("partition", shift).alias("half"), "n").where("half % 2 = 0")
                  .groupBy(F.shiftright("half", 1).alias("node")).agg(F.sum("n").alias("n")))
         drawn = halves.join(lower, "node", "left").select(
-            "node", "counts", drawn_from_shards(F.col("counts"), len(room), F.coalesce("n", F.lit(0).cast("long")),
+            "node", "counts", drawn_from_shards(F.col("counts"), F.coalesce("n", F.lit(0).cast("long")),
                                                 F.lit(seed), F.lit(level), F.col("node")).alias("taken"))
         halves = drawn.select(F.explode(F.array(
             F.struct((F.col("node") * 2).alias("node"), F.col("taken").alias("counts")),
             F.struct((F.col("node") * 2 + 1).alias("node"),
                      F.zip_with("counts", "taken", lambda a, b: a - b).alias("counts")))).alias("half")
-        ).select("half.*").where(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b) > 0)
+        ).select("half.*").where(sum_of("counts") > 0)
     return halves.withColumnRenamed("node", "partition")
 
 
@@ -105,8 +121,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 20) -> Dat
     total, partitions = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("partition"), F.lit(0)) + 1).first()
     room = [total // shards + (s < total % shards) for s in range(shards)]
     matrix = communication_matrix(sizes, room, partitions, seed).select(
-        "partition", F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda i: F.aggregate(
-            F.slice("counts", 1, i), F.lit(0).cast("long"), lambda a, b: a + b)).alias("ends"))
+        "partition", F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda i: sum_of(F.slice("counts", 1, i))).alias("ends"))
     buckets = max(1, -(-total // (shards * ROWS_PER_BUCKET)))
     order = uniform(F.lit(seed + 1), F.col("place"))
     sent = (local.withColumn("partition", partition).join(matrix, "partition")
