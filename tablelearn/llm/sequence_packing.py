@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 
 import numpy as np
 import pandas as pd
@@ -20,9 +19,6 @@ from tablelearn.session import ensure_checkpoint_dir
 PIECES_AT_ONCE = 40_000
 REMEMBERED_WORDS = 400_000
 DOCUMENTS_AT_ONCE = 200
-#: A full stop or comma after a letter and before white space is a token of its own with or without a space before it.
-FREE_MARK = re.compile(r"(?<=[a-z])[.,](?=[ \n]|$)")
-LETTERS = re.compile(r"[a-z]+")
 
 
 def default_tokenizer_path() -> str:
@@ -40,25 +36,27 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
-        words = [w for w in new if LETTERS.fullmatch(w)]
-        if words:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(words):
-                raise ValueError("a word of letters doesn't end with one closing token")
+        """Remember the ids of new words. Letters are one closed run of tokens each, so many can be encoded as one text."""
+        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        words = [w for w in new.union(stems.values()) if w.isalpha() and w not in self.known]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(cuts) == len(words):
             packed, start = ids.tobytes(), 0
-            for word, end in zip(words, (cuts * 4).tolist()):
+            for word, end in zip(words, cuts.tolist()):
                 self.known[word] = packed[start:end]
                 start = end
-        others = [w for w in new if not LETTERS.fullmatch(w)]
+        others = [w for w in {*new, *stems.values(), ".", ","} if w not in self.known and w not in stems]
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [FREE_MARK.sub(r" \g<0>", lower_ascii(t)).replace("\n", " ").split(" ") for t in texts]
+        split = [lower_ascii(t).replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split) - self.known.keys()
         if new:
             self._learn(new)
