@@ -46,7 +46,7 @@ def features(words: Words) -> np.ndarray:
     columns = [words.hashes(words.starts, words.ends)]
     for length in PREFIXES:
         columns.append(words.hashes(words.starts, np.minimum(words.ends, words.starts + length)) + np.uint64(length))
-    return (np.stack([mixed(c) for c in columns], axis=1) % np.uint64(SLOTS)).astype(np.int32)
+    return np.stack([(mixed(c) % np.uint64(SLOTS)).astype(np.int32) for c in columns]).T
 
 
 def chances(odds: np.ndarray, first: np.ndarray, together: float) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +88,10 @@ def chances(odds: np.ndarray, first: np.ndarray, together: float) -> tuple[np.nd
 
 
 def word_odds(slots: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
-    return np.exp(np.clip(weights[slots].sum(axis=1) + bias, -STRENGTH_LIMIT, STRENGTH_LIMIT))
+    total = np.full(len(slots), bias)
+    for column in slots.T:
+        total += weights[column]
+    return np.exp(np.clip(total, -STRENGTH_LIMIT, STRENGTH_LIMIT))
 
 
 def document_features(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -132,7 +135,7 @@ def labelled_words(slots: np.ndarray, toxic_word_text: np.ndarray) -> np.ndarray
 def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     """Trains the field on words labelled by their texts' labels, and the document weights on its chances."""
     parts = [letters(texts[part]) for part in in_parts(texts)]
-    slots = np.concatenate([features(w) for w in parts] or [np.zeros((0, 1 + len(PREFIXES)), np.int32)])
+    slots = np.concatenate([features(w).T for w in parts] or [np.zeros((1 + len(PREFIXES), 0), np.int32)], axis=1).T
     lengths = np.concatenate([np.diff(w.first) for w in parts] or [np.zeros(0, np.int64)])
     first = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
@@ -142,10 +145,11 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
         cuts = np.union1d(first, np.arange(0, len(slots), STRETCH))
         label_pairs = np.append(label[:-1] * label[1:], 0)
         label_pairs[cuts[1:] - 1] = 0
-        flat, squares, bond_squares = slots.ravel(), np.full(SLOTS, 1e-3), 1e-3
+        squares, bond_squares = np.full(SLOTS, 1e-3), 1e-3
         for _ in range(STEPS):
             chance, pairs = chances(word_odds(slots, weights, bias), cuts, together)
-            slope = np.bincount(flat, np.repeat(label - chance, slots.shape[1]), minlength=SLOTS) - 1e-3 * weights
+            missing = label - chance
+            slope = sum(np.bincount(column, missing, minlength=SLOTS) for column in slots.T) - 1e-3 * weights
             squares += slope**2
             weights += slope / np.sqrt(squares)
             bond = float((label_pairs - pairs).sum()) - 1e-3 * together
