@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.session import work_dir
 
-LEVEL = 4
+#: Compression of archives; the fastest, as pages are compressed twice.
+LEVEL = 1
 COPIED_AT_ONCE = 1 << 20
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
