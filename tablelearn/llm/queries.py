@@ -92,8 +92,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame):
     """Toxicity model from the labelled documents that aren't held out."""
-    learned = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(documents.select("doc_id", "text").join(learned, "doc_id"))
+    return fit_toxicity(documents, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ SLOTS = 1 << 21
 PREFIXES = (3, 4, 5, 6)
 #: Longest stretch of words that the field is trained on at once, and steps of the training.
 STRETCH, STEPS = 128, 25
-#: How much more often than elsewhere a feature must occur in toxic texts to mark a word, and the chance that any one of
-#: all features does so by accident.
-LEAST_RATIO, ACCIDENT = 20.0, 0.01
+#: How much more often than elsewhere a feature must occur in toxic texts to mark a word, and how many of all
+#: features may do so by accident.
+LEAST_RATIO, ACCIDENTS = 20.0, 5.0
 STRENGTH_LIMIT = 30.0
 #: Smaller chances are left out of a text's score; a long text would gather many of them.
 LEAST_CHANCE = 0.1
+#: Bytes of text that are scored side by side.
+SCORED_AT_ONCE = 1 << 22
 
 
 @dataclass
@@ -108,26 +110,31 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -STRENGTH_LIMIT, STRENGTH_LIMIT)))
 
 
+def distinct_partners(slots: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """With how many different partners each slot occurs."""
+    pairs = np.unique(slots.astype(np.int64) << 32 | partners.astype(np.int64))
+    return np.bincount(pairs >> 32, minlength=SLOTS)
+
+
 def labelled_words(slots: np.ndarray, toxic_word_text: np.ndarray) -> np.ndarray:
     """Labels for words from labels of texts: in a toxic text, words with a feature that hardly occurs elsewhere.
 
     A feature counts once for every different word before it, so that copies of a text count once.
     """
-    before = np.concatenate([[0], slots[:-1, 0]]).astype(np.uint64)
+    before = np.concatenate([[0], slots[:-1, 0]])
     marked = np.zeros(len(slots), bool)
     totals = []
     counts = []
     for of in (toxic_word_text, ~toxic_word_text):
         count = np.zeros(SLOTS)
         for column in slots.T:
-            contexts = np.unique(column[of].astype(np.uint64) * np.uint64(SLOTS) + before[of])
-            count += np.bincount((contexts // np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            count += distinct_partners(column[of], before[of])
         counts.append(count)
         totals.append(of.sum() + 1)
     both, share = counts[0] + counts[1], totals[0] / (totals[0] + totals[1])
     surprise = sum(c * np.log(np.maximum(c, 1) / np.maximum(both * s, 1e-9)) for c, s in zip(counts, (share, 1 - share)))
     ratio = (counts[0] + 0.5) / totals[0] / ((counts[1] + 0.5) / totals[1])
-    telling = (ratio >= LEAST_RATIO) & (surprise >= np.log((both > 0).sum() / ACCIDENT + 1))
+    telling = (ratio >= LEAST_RATIO) & (surprise >= np.log((both > 0).sum() / ACCIDENTS + 1))
     marked[toxic_word_text] = telling[slots[toxic_word_text]].any(axis=1)
     return marked
 
@@ -165,17 +172,20 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 most_documents: int = 3000) -> ToxicityModel:
-    """Fits on at most `most_documents` labelled rows, drawn by a hash of their texts; null labels are left out.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                 key_col: str = "doc_id", most_documents: int = 3000) -> ToxicityModel:
+    """Fits on at most `most_documents` labels (1: toxic), drawn by a hash of `key_col`, and the documents they belong to.
 
-    With labels of one kind only, or none, every text gets the same score.
+    Null labels and null keys are left out, and copies of a text with the same label count once. With labels of one kind
+    only, or none, every text gets the same score.
     """
-    sample = (rows.where(F.col(label_col).isNotNull())
-              .select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
-                      (F.col(label_col) == 1).alias("toxic"))
-              .orderBy(F.xxhash64("text"), "toxic").limit(most_documents).collect())
-    return fit([bytes(r.text) for r in sample], np.array([r.toxic for r in sample], bool))
+    drawn = (labels.where(F.col(label_col).isNotNull() & F.col(key_col).isNotNull())
+             .select(key_col, (F.col(label_col) == 1).alias("toxic_label"))
+             .orderBy(F.xxhash64(key_col), "toxic_label").limit(most_documents))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    sample = sorted({(bytes(r.text), r.toxic_label) for r in documents.select(key_col, text.alias("text"))
+                     .join(F.broadcast(drawn), key_col).select("text", "toxic_label").toLocalIterator()})
+    return fit([text for text, _ in sample], np.array([toxic for _, toxic in sample], bool))
 
 
 def score_texts(texts: list[bytes], model: ToxicityModel) -> tuple[np.ndarray, list[str]]:
@@ -216,8 +226,10 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     @F.pandas_udf("score double, toxic_spans string")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        scores, spans = score_texts([bytes(t) for t in texts], model)
-        return pd.DataFrame({"score": scores, "toxic_spans": pd.Series(spans, dtype=object)})
+        texts = [bytes(t) for t in texts]
+        parts = [score_texts(texts[part], model) for part in in_parts(texts, SCORED_AT_ONCE)]
+        return pd.DataFrame({"score": [score for scores, _ in parts for score in scores],
+                             "toxic_spans": pd.Series([span for _, spans in parts for span in spans], dtype=object)})
 
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("score", "toxic_spans")]
     found = scored(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary"))

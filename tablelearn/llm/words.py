@@ -76,11 +76,11 @@ def small_batches(batches, rows: int = 1000):
             yield batch.slice(start, rows)
 
 
-def in_parts(texts: list[bytes]) -> Iterator[slice]:
-    """Slices of the list with about BYTES_AT_ONCE of text each."""
+def in_parts(texts: list[bytes], size_of_part: int = BYTES_AT_ONCE) -> Iterator[slice]:
+    """Slices of the list with up to `size_of_part` bytes of text each, or one longer text."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BYTES_AT_ONCE:
+        if size and size + len(text) > size_of_part:
             yield slice(start, i)
             start, size = i, 0
         size += len(text) + 1
