@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.llm.ngram_join import similar_groups
 from tablelearn.llm.queries import packed_documents, table, toxicity_model
 from tablelearn.llm.secret_scan import blank_secrets
+from tablelearn.llm.storage import stored
 from tablelearn.llm.toxic_spans import score_toxicity
 from tablelearn.session import work_dir
 
@@ -44,6 +45,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     for i, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{i}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), path)
     return docs

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.storage import stored
+from tablelearn.llm.storage import frugal, stored
 from tablelearn.llm.words import in_parts, mixed, small_batches, words_of
 from tablelearn.session import work_dir
 
@@ -82,8 +82,9 @@ def count_ngrams(rows: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
 
     counts = np.zeros(BUCKETS, np.int64)
-    for bucket, total in rows.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = total
+    with frugal(rows.sparkSession):
+        for bucket, total in rows.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+            counts[bucket] = total
     return counts
 
 

@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
 
-#: Has Spark delete the shuffle files of a query as soon as it has ended.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from pyspark.sql import DataFrame, SparkSession
+
+#: Shuffle files go as soon as their query has ended, and Python workers get few documents at a time.
+FRUGAL = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+          "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
+@contextmanager
+def frugal(spark: SparkSession):
+    """Lets queries inside the block use less disk and memory; the session's own settings return afterwards."""
+    before = {name: spark.conf.get(name, None) for name in FRUGAL}
+    for name, value in FRUGAL.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
@@ -13,14 +32,6 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
     A lost executor then costs only its own part of later steps, and the shuffles before this point take no more disk.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
-    try:
+    with frugal(rows.sparkSession):
         rows.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(CLEANUP)
-        else:
-            spark.conf.set(CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -24,7 +24,7 @@ STRENGTH_LIMIT = 30.0
 #: Smaller chances are left out of a text's score; a long text would gather many of them.
 LEAST_CHANCE = 0.1
 #: Bytes of text that are scored side by side.
-SCORED_AT_ONCE = 1 << 22
+SCORED_AT_ONCE = 1 << 21
 
 
 @dataclass
@@ -226,7 +226,7 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     @F.pandas_udf("score double, toxic_spans string")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        texts = [bytes(t) for t in texts]
+        texts = texts.tolist()
         parts = [score_texts(texts[part], model) for part in in_parts(texts, SCORED_AT_ONCE)]
         return pd.DataFrame({"score": [score for scores, _ in parts for score in scores],
                              "toxic_spans": pd.Series([span for _, spans in parts for span in spans], dtype=object)})
