@@ -93,7 +93,7 @@ class PageLines(HTMLParser):
             if self.stack[i][0] == tag:
                 ends = any(t in BLOCKS or c for t, _, _, c in self.stack[i:])
                 if ends:
-                    self._finish_line()
+                    self._break()
                 del self.stack[i:]
                 if ends:
                     self._break()
@@ -101,9 +101,6 @@ class PageLines(HTMLParser):
             if self.stack[i][0] in until:
                 return
 
-    def _finish_line(self) -> None:
-        self._break()
-
     def handle_data(self, data):
         if self.stack[-1][0] not in ("script", "style"):
             self.line.parts.append(data)
@@ -153,7 +150,8 @@ def main_text(html: str | None) -> str:
     if not any(not x.chrome for x in lines):
         return ""
     ratios = np.array([0.0 if x.chrome else len(x.text) / max(1, x.tags) for x in lines])
-    dense = high_cluster(smoothed(ratios))
+    around = smoothed(ratios)
+    dense = high_cluster(around) & (ratios >= around.mean())
     weight: dict[int, float] = {}
     for line, is_dense in zip(lines, dense):
         if not line.chrome:
