@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tablelearn.functions.random import hash_uniform, md5_uniform
 from tablelearn.operators.ranking import exact_rank
 
-BROADCAST_ROWS = 200_000
-
 
 def class_counts(df: DataFrame, label: str) -> dict:
     """{label: rows} over non-null labels; a small result (one entry per class)."""
@@ -80,8 +78,6 @@ def oversample_duplicate(df: DataFrame, label: str, id_col: str, seed: int = 42)
     mino = rank_rows(df.where(F.col(label) == minority), id_col, seed=seed, salt=":over").drop("group_n")
     draws = spark.range(need).select(F.floor(hash_uniform(F.col("id"), F.lit("over"), seed=seed) * n_min)
                                      .cast("bigint").alias("rank"))
-    if n_min <= BROADCAST_ROWS:
-        mino = F.broadcast(mino)
     copies = draws.join(mino, "rank").drop("rank").withColumn("is_copy", F.lit(True))
     return keep.unionByName(copies.select(*keep.columns))
 

@@ -335,21 +335,20 @@ def smote(df: DataFrame, label: str, id_col: str, features: list[str], k: int =
         F.floor(hash_uniform(F.col("id"), F.lit("base"), seed=seed) * n_min).cast("bigint").alias("rank"),
         (F.floor(hash_uniform(F.col("id"), F.lit("nb"), seed=seed) * max(kk, 1)) + 1).cast("int").alias("nn_rank"),
         hash_uniform(F.col("id"), F.lit("alpha"), seed=seed).alias("_alpha"))
-    if n_min <= sampling.BROADCAST_ROWS:
-        ranked = F.broadcast(ranked)
     based = draws.join(ranked, "rank")
     if kk >= 1:
         copy_w = Window.partitionBy(id_col).orderBy(*[F.col(c) for c in features])
         donors = mino.withColumn("_copy", F.row_number().over(copy_w))
-        queries = mino.select(id_col, *features).dropDuplicates([id_col])
-        nn = knn_topk(queries, donors, id_col, features, kk, [id_col, "_copy"],
-                      carry=[], exclude_same_key=id_col)
-        nn_feats = nn.join(donors.select(F.col(id_col).alias("_nid"), F.col("_copy").alias("_ncopy"),
+        donors = donors.withColumn("_row", F.concat_ws(":", id_col, "_copy"))
+        # Copies have the same neighbours, so the first one stands for all; only that row itself is excluded.
+        queries = donors.where("_copy = 1").select("_row", *features)
+        nn = knn_topk(queries, donors, "_row", features, kk, [id_col, "_copy"], exclude_same_key="_row")
+        nn_feats = nn.withColumnRenamed("_row", "_of").join(donors.select(F.col(id_col).alias("_nid"), F.col("_copy").alias("_ncopy"),
                                          *[F.col(c).alias(f"_n_{c}") for c in features]),
                            (F.col(f"nn_{id_col}") == F.col("_nid")) & (F.col("nn__copy") == F.col("_ncopy")))
-        nn_feats = nn_feats.select(F.col(id_col).alias("_bid"), F.col("nn_rank").alias("_nr"),
+        nn_feats = nn_feats.select(F.col("_of").alias("_bid"), F.col("nn_rank").alias("_nr"),
                                    *[F.col(f"_n_{c}") for c in features])
-        based = based.join(nn_feats, (based[id_col] == nn_feats["_bid"]) & (based["nn_rank"] == nn_feats["_nr"]),
+        based = based.join(nn_feats, (F.concat_ws(":", based[id_col], F.lit(1)) == nn_feats["_bid"]) & (based["nn_rank"] == nn_feats["_nr"]),
                            "left")
         synth = [F.when(F.col(f"_n_{c}").isNull(), F.col(c))
                  .otherwise(F.col(c) + F.col("_alpha") * (F.col(f"_n_{c}") - F.col(c))).alias(c) for c in features]

@@ -7,7 +7,7 @@ Every function takes (spark, data_dir) and returns a DataFrame; `data_dir` holds
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.random import md5_uniform
@@ -22,6 +22,9 @@ from tablelearn.sources.csv import csv_round_trip
 from tablelearn.sources.tables import read_table
 
 MEASURES = ["precio", "area", "metros_cubiertos", "ambientes", "pisos", "lat", "lon", "edad"]
+#: What the jobs on current listings use; the free text and the agency stay unread.
+LISTING_COLUMNS = ["listing_id", "scraped_at", "precio", "tipo", "area", "unidades", "metros_cubiertos", "ambientes",
+                   "pisos", "edad", "pileta", "lat", "lon"]
 BASE_FEATURES = ["area_m2", "ambientes", "edad", "pileta"]
 RIDGE_LAMBDA = 0.0161026
 SPLIT_SEED = 42
@@ -49,7 +52,7 @@ def valid_price(df: DataFrame) -> DataFrame:
 
 def valid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest scrape per listing with a present, non-zero price, area in m2 and pileta 0/1."""
-    df = valid_price(latest_scrapes(houses(spark, data_dir)))
+    df = valid_price(latest_scrapes(houses(spark, data_dir).select(*LISTING_COLUMNS)))
     return df.withColumn("area_m2", fe.convert_units("area", "unidades")).withColumn("pileta_i", fe.bool_to_int("pileta"))
 
 
@@ -257,8 +260,10 @@ def house_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso (MSE + lambda ||w||_1, lambda = 0.001) on standardized features."""
-    _, _, _, _, zm = _standardized_all_rows(spark, data_dir)
-    return _coef_frame(spark, lin.lasso_fit(zm, 1e-3, BASE_FEATURES))
+    df = base_feature_rows(spark, data_dir)
+    z = fe.apply_scaler(fe.fit_scaler(df, BASE_FEATURES))
+    factor = lin.triangular_factor(df.select(*[z[c].alias(c) for c in BASE_FEATURES], "precio"), BASE_FEATURES, "precio")
+    return _coef_frame(spark, lin.lasso_fit(factor, 1e-3, BASE_FEATURES))
 
 
 def score_house_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,14 +372,11 @@ def house_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     lasso_l = lin.log_grid(-4, 2, 30)
     for lam in ridge_l:
         rows += [("ridge", lam, t, c) for t, c in lin.ridge_fit(m, lam, names).rows()]
-    start = None
-    for lam in sorted(lasso_l, reverse=True):
-        model = lin.lasso_fit(m, lam, names, tol=1e-13, start=start)
-        start = model.coef
-        rows += [("lasso", lam, t, c) for t, c in model.rows()]
+    factor = lin.triangular_factor(zwide, fcols, "precio")
+    for lam in lasso_l:
+        rows += [("lasso", lam, t, c) for t, c in lin.lasso_fit(factor, lam, names).rows()]
     path = spark.createDataFrame(rows, "method string, lambda double, term string, coef double")
     imp = path.groupBy("method", "term").agg(F.max(F.abs("coef")).alias("_imp"))
-    from pyspark.sql import Window
     w = Window.partitionBy("method").orderBy(F.col("_imp").desc(), F.col("term"))
     imp = imp.withColumn("importance_rank", F.row_number().over(w).cast("int")).drop("_imp")
     return path.join(imp, ["method", "term"]).select("method", "lambda", "term", "coef", "importance_rank")
@@ -394,9 +396,7 @@ def house_price_regression(spark: SparkSession, data_dir: str, out_dir: str | No
                    *[c.cast("double") for c in fe.dummy_columns("_t", ["casa", "depto", "ph"], "tipo_")],
                    fe.flag(F.col("lat") > 0).cast("double").alias("zona"),
                    md5_uniform("listing_id", SPLIT_SEED).alias("u"))
-    split = with_split(df).drop("group_n")
-    split.write.mode("overwrite").parquet(f"{out}/features")
-    split = spark.read.parquet(f"{out}/features")
+    split = with_split(df).drop("group_n").persist()
     numeric = ["area_m2", "metros_cubiertos", "ambientes", "pisos", "edad"]
     train = split.where(F.col("split") == "train")
     med = medians(train, numeric)
@@ -405,6 +405,8 @@ def house_price_regression(spark: SparkSession, data_dir: str, out_dir: str | No
                          "pileta", "tipo_depto", "tipo_ph", "zona")
     split = split.withColumn("m2_por_ambiente", fe.safe_ratio("metros_cubiertos", "ambientes")) \
                  .withColumn("zona_x_metros", F.col("zona") * F.col("metros_cubiertos"))
+    split.write.parquet(f"{out}/features")
+    split = spark.read.parquet(f"{out}/features")
     feats = numeric + ["pileta", "tipo_depto", "tipo_ph", "zona", "m2_por_ambiente", "zona_x_metros"]
     n_train_rows = split.where(F.col("split") == "train").count()
     q = n_train_rows // 5
@@ -432,3 +434,20 @@ def house_price_regression(spark: SparkSession, data_dir: str, out_dir: str | No
     from tablelearn.operators.metrics import regression_metrics
     rep = regression_metrics(preds, "precio", "y_pred", ["split"])
     return rep.select("split", "n", "mse", "mae", "rmse", "r2")
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listing and period of unchanged price, with the change from the price before.
+
+    Scrapes without a price don't interrupt a period; the last period of a listing is open.
+    """
+    scrapes = valid_price(houses(spark, data_dir).select("listing_id", "scraped_at", "precio")).dropDuplicates(
+        ["listing_id", "scraped_at"])
+    in_time = Window.partitionBy("listing_id").orderBy("scraped_at")
+    starts = F.coalesce(F.lag("precio").over(in_time) != F.col("precio"), F.lit(True))
+    periods = (scrapes.withColumn("starts", starts.cast("int")).withColumn("period", F.sum("starts").over(in_time))
+               .groupBy("listing_id", "period").agg(F.min("scraped_at").alias("valid_from"),
+                                                    F.first("precio").alias("precio"), F.count("*").alias("n_scrapes")))
+    in_order = Window.partitionBy("listing_id").orderBy("period")
+    return periods.select("listing_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "precio",
+                          "n_scrapes", (F.col("precio") / F.lag("precio").over(in_order) - 1).alias("change"))

@@ -9,10 +9,14 @@ unquoted empty field while an empty string is a quoted one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+#: Stands for a quoted empty field while reading, which Spark would otherwise take for a null.
+EMPTY = "\x00empty\x00"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -20,13 +24,12 @@ _COMMON = {
     "timestampFormat": TS_FORMAT,
     "timestampNTZFormat": TS_FORMAT,
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a CSV folder with a header line; values are written exactly as stored."""
-    (df.write.mode(mode).options(**_COMMON)
+    (df.write.mode(mode).options(**_COMMON).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
@@ -34,10 +37,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV folder with a header under a declared schema (never inferred)."""
-    return (spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
+    rows = (spark.read.options(**_COMMON).option("emptyValue", EMPTY).option("multiLine", "true").option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("enforceSchema", "true")
             .schema(schema).csv(path))
+    texts = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.when(F.col(f"`{c}`") == EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if c in texts
+                         else F.col(f"`{c}`") for c in rows.columns])
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:

@@ -46,13 +46,15 @@ class StreamFolders:
         return os.path.join(self.root, "checkpoints", name)
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files as a stream with a declared schema, a few files per micro-batch.
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files as a stream with a declared schema; `files_per_batch` bounds a micro-batch.
 
     `source` is a folder whose files arrive over time, or one Parquet file, which is
     then read as the only matching file of its folder.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
@@ -127,12 +129,14 @@ def stream_listing_intake(spark: SparkSession, data_dir: str, root: str | None =
 
 # Lab samples ------------------------------------------------------------------------
 
-def cell_stream_schema(spark: SparkSession, source: str) -> T.StructType:
-    """Declared schema of the cells stream: the stored schema of the folder's files."""
-    return spark.read.parquet(source).schema
+CELL_SCHEMA = T.StructType([
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("collected_at", T.TimestampNTZType()),
+    T.StructField("Diagnosis", T.DoubleType()),
+])
 
 
-def run_cell_daily_counts(spark: SparkSession, source: str, root: str, schema: T.StructType | None = None) -> StreamFolders:
+def run_cell_daily_counts(spark: SparkSession, source: str, root: str) -> StreamFolders:
     """Distinct samples per collection day and diagnosis, kept current by a stream.
 
     Rows sharing sample_id are copies, so the stream deduplicates on sample_id and
@@ -141,9 +145,7 @@ def run_cell_daily_counts(spark: SparkSession, source: str, root: str, schema: T
     so late rows update their own day and a replayed batch writes the same table.
     """
     folders = StreamFolders(root)
-    schema = schema or cell_stream_schema(spark, source)
-    stream = read_stream(spark, source, schema).select("sample_id", "collected_at", "Diagnosis")
-    counts = (stream.dropDuplicates(["sample_id"])
+    counts = (read_stream(spark, source, CELL_SCHEMA).dropDuplicates(["sample_id"])
               .groupBy(F.to_date("collected_at").alias("day"), "Diagnosis")
               .agg(F.count(F.lit(1)).alias("n_samples")))
 
