@@ -1,13 +1,7 @@
-"""tablelearn: tabular and vector machine-learning jobs expressed as Spark DataFrame plans.
-
-Profiling, cleaning, feature engineering, splitting and rebalancing, linear and
-tree models, neural networks trained data-parallel, PCA and clustering, and model
-evaluation. Every operator takes and returns Spark DataFrames; row-sized work runs
-on the executors, and only model-sized results (coefficients, centres, weights)
-reach the driver.
+"""Jobs that fit and judge models on tables, expressed as Spark DataFrame plans.
 
 Layout:
-  sources/    reading tables, CSV round trips, wide-to-vector loading, upserts
+  sources/    reading tables, CSV round trips
   functions/  column-expression helpers (hash-based uniforms, normal draws, p-values)
   operators/  reusable operators (profile, clean, features, sampling, linear, ...)
   plans/      end-to-end jobs over named tables, one function per query

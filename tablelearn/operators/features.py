@@ -90,15 +90,3 @@ def power_features(cols: list[str], max_power: int = 12, limit: int = 50) -> lis
         for p in range(1, max_power + 1):
             out.append((f"{c}^{p}", F.pow(F.col(c).cast("double"), F.lit(float(p)))))
     return out[:limit]
-
-
-def one_hot_array(label, num_classes: int) -> Column:
-    """Array of num_classes ints, 1 at position `label`; null or out-of-range gives zeros."""
-    return F.transform(F.sequence(F.lit(0), F.lit(num_classes - 1)),
-                       lambda i: F.coalesce((i == col(label)).cast("int"), F.lit(0)))
-
-
-def rescale_array(c, divisor: float = 255.0, as_float: bool = True) -> Column:
-    """Element-wise division of an array column, keeping element order."""
-    out = F.transform(col(c), lambda v: v / F.lit(divisor))
-    return out.cast("array<float>") if as_float else out.cast("array<double>")

@@ -107,9 +107,3 @@ def box_stats(df: DataFrame, value_col: str, by: list[str]) -> DataFrame:
         F.count(F.when((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")), F.lit(1))).alias("n_outliers"))
     return q.join(ext, by).select(*by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_lo", "whisker_hi",
                                   F.col("n_outliers").cast("bigint"))
-
-
-def rank_by_count(df: DataFrame, count_col: str, label_col: str, rank_col: str = "rank") -> DataFrame:
-    """Rank of a small per-class table by count descending, ties to the smaller label."""
-    w = Window.orderBy(F.col(count_col).desc(), F.col(label_col).asc())
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int"))

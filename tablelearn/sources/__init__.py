@@ -1 +1 @@
-"""Sources and sinks: Parquet tables, CSV folders, wide-to-vector loading, upserts."""
+"""Sources and sinks: Parquet tables and CSV folders."""
