@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 #: Segments remembered by a worker; beyond it the memory starts afresh, which costs time and changes no result.
-REMEMBERED_SEGMENTS = 400_000
+REMEMBERED_SEGMENTS = 1_000_000
 #: Documents whose segments are looked up together.
 DOCUMENTS_AT_ONCE = 200
 OUTPUT_SCHEMA = "ids binary, decoded string"

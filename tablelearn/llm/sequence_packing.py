@@ -17,8 +17,8 @@ from tablelearn.session import ensure_checkpoint_dir
 
 #: Pieces that one task packs, and words remembered by a worker.
 PIECES_AT_ONCE = 40_000
-REMEMBERED_WORDS = 400_000
-DOCUMENTS_AT_ONCE = 200
+REMEMBERED_WORDS = 600_000
+DOCUMENTS_AT_ONCE = 1000
 
 
 def default_tokenizer_path() -> str:
