@@ -140,7 +140,7 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """Text of the article of one page: its blocks in page order, one line each; empty if the page has none."""
+    """Text of the article of one page: its blocks in page order, with an empty line between; empty if it has none."""
     if not html:
         return ""
     page = PageLines()
@@ -162,7 +162,7 @@ def main_text(html: str | None) -> str:
         chosen = dense_articles or {max(articles, key=lambda r: (weight[r], -r))}
     else:
         chosen = {r for r, w in weight.items() if w >= 1} or {max(weight, key=lambda r: (weight[r], -r))}
-    return "\n".join(x.text for x in lines if not x.chrome and x.region in chosen)
+    return "\n\n".join(x.text for x in lines if not x.chrome and x.region in chosen)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -16,12 +16,12 @@ def test_article_without_everything_around_it():
       <article><h1>Head</h1><p>{STORY}<p><b>Bold</b>ly
       on.<br>Next</p><script>var a = "</p>";</script><aside>See also</aside><form>Name</form>
       <section id="comments"><p>First!</p></section></article><div class="ad">Buy</div><footer>End</footer></body>"""
-    assert main_text(page) == f"Head\n{PLAIN}\nBoldly on. Next"
+    assert main_text(page) == f"Head\n\n{PLAIN}\n\nBoldly on. Next"
 
 
 def test_pages_without_article_element():
     page = f"<body><div>{MENU}</div><div id='text'><p>{STORY}</p><p>Yes.</p><p>{STORY}</p></div><div><a>x</a><a>y</a></div></body>"
-    assert main_text(page) == f"{PLAIN}\nYes.\n{PLAIN}"
+    assert main_text(page) == f"{PLAIN}\n\nYes.\n\n{PLAIN}"
 
 
 def test_odd_pages(spark):
