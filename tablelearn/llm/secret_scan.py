@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import bisect
-import binascii
+import codecs
 import re
 import zlib
 from collections import deque
@@ -24,7 +24,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{%d,}" % SHORTEST_HEX)
 URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 #: The shortest secret has 12 characters, which are 16 in base64.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_-])")
+SHORTEST_BASE64 = 16
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}(?![A-Za-z0-9+/_-])" % SHORTEST_BASE64)
+SEPARATOR = re.compile("[/_-]")
+#: What text does not hold: control characters, and what stands for bytes that are no characters.
+UNREADABLE = re.compile("[\0-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
 
 Span = tuple[str, int, int]
 #: Decoded part of a layer: where it lies in the layer, and in the layer that it was decoded from.
@@ -90,21 +94,68 @@ def unwrap_base64(text: str) -> list[tuple[int, int, str]]:
     """Words in base64, plain or URL-safe, whose bytes are text or a gzip or zlib stream of text."""
     parts = []
     for m in BASE64.finditer(text):
-        word = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(word) % 4 == 1:
-            continue
-        try:
-            decoded = readable(base64.b64decode(word + "=" * (-len(word) % 4)))
-        except (binascii.Error, ValueError):
-            continue
+        decoded = readable(base64_bytes(m[0]))
         if decoded:
             parts.append((*m.span(), decoded))
+        else:
+            parts += [(m.start() + start, m.start() + end, new) for start, end, new in separated_words(m[0])]
     return parts
 
 
+def base64_bytes(word: str) -> bytes:
+    """Bytes of a word in base64 with or without padding; a last character that is too few for a byte is left out."""
+    word = word.rstrip("=").replace("-", "+").replace("_", "/")
+    word = word[:len(word) - (len(word) % 4 == 1)]
+    return base64.b64decode(word + "=" * (-len(word) % 4))
+
+
+def separated_words(run: str) -> list[tuple[int, int, str]]:
+    """Words in base64 between separators, as in the path of a URL. The words may hold the same characters themselves."""
+    cuts = [m.start() for m in SEPARATOR.finditer(run)]
+    ends = [*cuts, len(run)]
+    words, at = [], 0
+    for i, start in enumerate([0, *(c + 1 for c in cuts)]):
+        if start < at or len(run) - start < SHORTEST_BASE64:
+            continue
+        last = bisect.bisect_right(ends, readable_until(run, start)) - 1
+        end = ends[max(i, last)]
+        decoded = readable(base64_bytes(run[start:end])) if end - start >= SHORTEST_BASE64 else None
+        if decoded:
+            words.append((start, end, decoded))
+            at = end
+    return words
+
+
+def readable_until(run: str, start: int) -> int:
+    """Where the base64 from `start` on stops to give text or a compressed stream."""
+    width = SHORTEST_BASE64
+    while True:
+        raw = base64_bytes(run[start:start + width])
+        if is_compressed(raw):
+            raw = base64_bytes(run[start:])
+            stream = zlib.decompressobj(47)
+            try:
+                stream.decompress(raw)
+            except zlib.error:
+                return start
+            size = len(raw) - len(stream.unused_data)
+            return start - size * 4 // -3 if stream.unused_data else len(run)
+        text = codecs.utf_8_decode(raw, "replace", False)[0]
+        wrong = UNREADABLE.search(text)
+        if wrong:
+            return start - len(text[:wrong.start()].encode()) * 4 // -3
+        if start + width >= len(run):
+            return len(run)
+        width *= 2
+
+
+def is_compressed(raw: bytes) -> bool:
+    return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] * 256 + raw[1]) % 31 == 0
+
+
 def readable(raw: bytes) -> str | None:
     """The bytes as text, inflated first if they are compressed; None if they are neither."""
-    if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] * 256 + raw[1]) % 31 == 0:
+    if is_compressed(raw):
         try:
             raw = zlib.decompressobj(47).decompress(raw)
         except zlib.error:
