@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,14 +19,17 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary
     table tbody td tfoot th thead title tr ul""".split())
 #: Elements whose text is never part of an article.
-CHROME = frozenset("""aside button canvas datalist dialog footer form head header iframe menu nav noscript object
+CHROME = frozenset("""aside button canvas datalist dialog footer head header iframe menu nav noscript object
     option script select style svg template textarea title""".split())
-#: Words in class, id or role that mark a part of a page as something other than its article.
+#: Words in class, id or role that hint at a part of a page other than its article.
 CHROME_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies discussion disqus footer gdpr header login masthead menu modal nav
     navbar navigation newsletter notice notification pagination popup promo promoted promotion related replies reply
     respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 ARTICLES = frozenset(["article", "main"])
+#: Elements of running text: a mark on a heading names its subject, and one on a word inside is no part of the page.
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+RUNNING = HEADINGS | {"p"}
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html", "head", "title"}
 #: Standard deviation of the smoothing, in lines, and how many deviations it reaches.
 SMOOTHING, REACH = 1.0, 3
@@ -35,20 +40,43 @@ class Line:
     """A block of text in page order, with the tags seen since the block before it."""
     region: int
     chrome: bool
+    mark: int = 0
     tags: int = 0
     parts: list[str] = field(default_factory=list)
     text: str = ""
 
 
+@dataclass
+class Mark:
+    """A form, or an element marked by a word, and what it holds; `outer` is the marked element around it."""
+    outer: int
+    by_word: bool
+    articles: Counter = field(default_factory=Counter)
+    title: bool = False
+    chars: int = 0
+    prose: int = 0
+
+
+class Open(NamedTuple):
+    """An open element; `breaks` tells whether it starts and ends a line."""
+    tag: str
+    region: int
+    in_article: bool
+    chrome: bool
+    mark: int
+    breaks: bool
+
+
 class PageLines(HTMLParser):
     """Turns parser events into lines. A region is an article or, outside of one, the nearest element around a line."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, in an article, chrome
+        self.stack = [Open("", 0, False, False, 0, False)]
         self.regions = 0
         self.articles: set[int] = set()
+        self.marks = [Mark(0, False)]
         self.line = Line(0, False)
 
     def _break(self) -> None:
@@ -56,7 +84,7 @@ class PageLines(HTMLParser):
         if self.line.text:
             self.lines.append(self.line)
             self.line = Line(0, False)
-        _, self.line.region, _, self.line.chrome = self.stack[-1]
+        _, self.line.region, _, self.line.chrome, self.line.mark, _ = self.stack[-1]
         self.line.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -69,19 +97,32 @@ class PageLines(HTMLParser):
             return
         if tag in CLOSES_PARAGRAPH:
             self._close("p", until=BLOCKS - {"p"})
-        _, region, inside, chrome = self.stack[-1]
+        around, region, inside, chrome, mark, _ = self.stack[-1]
+        breaks = tag in BLOCKS
         if not chrome and tag not in ("html", "body"):
-            chrome = tag in CHROME and not (inside and tag == "header") or marked_as_chrome(attrs)
+            chrome = tag in CHROME and not (inside and tag == "header")
+            by_word = attrs and tag not in HEADINGS and (breaks or self._starts_line(around)) and hinted(attrs, inside)
+            if not chrome and (by_word or tag == "form"):
+                self.marks.append(Mark(mark, tag != "form"))
+                mark = len(self.marks) - 1
+                breaks = True
+        if not chrome and tag in ARTICLES:
+            self.marks[mark].articles[tag] += 1
+        if not chrome and tag == "h1":
+            self.marks[mark].title = True
         if tag in BLOCKS and not inside and tag != "p":
             self.regions += 1
             region = self.regions
             inside = tag in ARTICLES
             if inside:
                 self.articles.add(region)
-        self.stack.append((tag, region, inside, chrome))
-        if tag in BLOCKS or chrome:
+        self.stack.append(Open(tag, region, inside, chrome, mark, breaks or chrome))
+        if breaks or chrome:
             self._break()
 
+    def _starts_line(self, around: str) -> bool:
+        return around in BLOCKS and around not in RUNNING and all(not x or x.isspace() for x in self.line.parts)
+
     def handle_endtag(self, tag):
         self.line.tags += 1
         if tag not in VOID:
@@ -90,19 +131,19 @@ class PageLines(HTMLParser):
     def _close(self, tag: str, until: frozenset = frozenset()) -> None:
         """Close the nearest open `tag` and what is open inside it; without one, or behind `until`, do nothing."""
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] == tag:
-                ends = any(t in BLOCKS or c for t, _, _, c in self.stack[i:])
+            if self.stack[i].tag == tag:
+                ends = any(x.breaks for x in self.stack[i:])
                 if ends:
                     self._break()
                 del self.stack[i:]
                 if ends:
                     self._break()
                 return
-            if self.stack[i][0] in until:
+            if self.stack[i].tag in until:
                 return
 
     def handle_data(self, data):
-        if self.stack[-1][0] not in ("script", "style"):
+        if self.stack[-1].tag not in ("script", "style"):
             self.line.parts.append(data)
 
     def close(self):
@@ -110,14 +151,46 @@ class PageLines(HTMLParser):
         self._break()
 
 
-def marked_as_chrome(attrs) -> bool:
+def hinted(attrs, in_article: bool) -> bool:
+    """Whether class, id or role hold a word for something other than an article; an article's header is part of it."""
     for name, value in attrs:
         if value and name in ("class", "id", "role"):
-            if not CHROME_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())):
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())) & CHROME_WORDS
+            if words - {"header"} or words and not in_article:
                 return True
     return False
 
 
+def drop_marked(page: PageLines) -> None:
+    """Turns lines of marked elements into chrome, unless an element holds the article, its title or most of the prose.
+
+    An element marked by a word also stays if most of its own text is prose. Prose are the lines with many characters
+    for each tag.
+    """
+    lines = [x for x in page.lines if not x.chrome]
+    if len(page.marks) == 1 or not lines:
+        return
+    prose = high_cluster(np.log1p([len(x.text) / max(1, x.tags) for x in lines]))
+    for line, is_prose in zip(lines, prose):
+        page.marks[line.mark].chars += len(line.text)
+        page.marks[line.mark].prose += len(line.text) * bool(is_prose)
+    for mark in page.marks[:0:-1]:
+        outer = page.marks[mark.outer]
+        outer.chars += mark.chars
+        outer.prose += mark.prose
+        outer.articles += mark.articles
+        outer.title |= mark.title
+    whole = page.marks[0]
+    kind = "article" if whole.articles["article"] else "main"
+    dropped = [False]
+    for mark in page.marks[1:]:
+        stays = (0 < whole.articles[kind] == mark.articles[kind] or 2 * mark.prose > whole.prose
+                 or mark.by_word and (mark.title or 2 * mark.prose > mark.chars))
+        dropped.append(dropped[mark.outer] or not stays)
+    for line in lines:
+        line.chrome = dropped[line.mark]
+
+
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     """Gaussian mean of the ratios around each line; weights beyond either end of the page are left out."""
     steps = np.arange(-int(REACH * SMOOTHING), int(REACH * SMOOTHING) + 1)
@@ -146,6 +219,7 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
+    drop_marked(page)
     lines = page.lines
     if not any(not x.chrome for x in lines):
         return ""

@@ -24,6 +24,20 @@ def test_pages_without_article_element():
     assert main_text(page) == f"{PLAIN}\n\nYes.\n\n{PLAIN}"
 
 
+def test_marks_do_not_exclude_the_article():
+    story = f"<p>{STORY}</p><p>{STORY}</p>"
+    for before, after in (('<div class="content has-sidebar"><article>', "</article><ul><li>Other</li></ul></div>"),
+                          ("<form><div><article>", "</article></div></form>"), ('<form id="search"><div>', "</div></form>"),
+                          ('<main><div class="with-comments">', '<div class="comments"><p>First!</p></div></div></main>')):
+        assert main_text(f"<body>{MENU}{before}{story}{after}<footer>End</footer></body>") == f"{PLAIN}\n\n{PLAIN}"
+
+
+def test_marked_parts_of_an_article_stay_if_they_are_text():
+    page = f"""<article><div class="article-header"><h1>Head</h1></div><p>{STORY}</p><h2 id="related-work">Related work</h2>
+      <p>{STORY} <a class="popup">Term</a></p><section id="discussion"><p>{STORY}</p></section><div class="share"><a>Share</a></div></article>"""
+    assert main_text(page).split("\n\n") == ["Head", PLAIN, "Related work", f"{PLAIN} Term", PLAIN]
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "just text"), (4, "<p"), (5, "<nav>menu</nav>"), (6, "<p>" * 3000 + "deep"), (6, "a < b")]
     found = extract_main_text(spark.createDataFrame([(i, h, "old") for i, h in pages], "page_id long, html string, text string"))
