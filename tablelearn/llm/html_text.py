@@ -30,6 +30,9 @@ ARTICLES = frozenset(["article", "main"])
 #: Elements of running text: a mark on a heading names its subject, and one on a word inside is no part of the page.
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 RUNNING = HEADINGS | {"p"}
+#: Elements that hold blocks of text belonging together, and how many links make one a menu if they are most of its text.
+CONTAINERS = frozenset("center div section table td".split())
+MENU_LINKS = 3
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html", "head", "title"}
 #: Standard deviation of the smoothing, in lines, and how many deviations it reaches.
 SMOOTHING, REACH = 1.0, 3
@@ -42,6 +45,8 @@ class Line:
     chrome: bool
     mark: int = 0
     tags: int = 0
+    links: int = 0
+    linked: int = 0
     parts: list[str] = field(default_factory=list)
     text: str = ""
 
@@ -68,13 +73,15 @@ class Open(NamedTuple):
 
 
 class PageLines(HTMLParser):
-    """Turns parser events into lines. A region is an article or, outside of one, the nearest element around a line."""
+    """Turns parser events into lines. A region is an article or, outside of one, the nearest container around a line."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.stack = [Open("", 0, False, False, 0, False)]
-        self.regions = 0
+        self.outer_regions = [0]
+        self.cells: set[int] = set()
+        self.in_link = False
         self.articles: set[int] = set()
         self.marks = [Mark(0, False)]
         self.line = Line(0, False)
@@ -110,21 +117,28 @@ class PageLines(HTMLParser):
             self.marks[mark].articles[tag] += 1
         if not chrome and tag == "h1":
             self.marks[mark].title = True
-        if tag in BLOCKS and not inside and tag != "p":
-            self.regions += 1
-            region = self.regions
+        if not inside and (tag in CONTAINERS or tag in ARTICLES):
+            self.outer_regions.append(region)
+            region = len(self.outer_regions) - 1
             inside = tag in ARTICLES
             if inside:
                 self.articles.add(region)
+            elif tag == "td":
+                self.cells.add(region)
         self.stack.append(Open(tag, region, inside, chrome, mark, breaks or chrome))
         if breaks or chrome:
             self._break()
+        if tag == "a":
+            self.in_link = True
+            self.line.links += 1
 
     def _starts_line(self, around: str) -> bool:
         return around in BLOCKS and around not in RUNNING and all(not x or x.isspace() for x in self.line.parts)
 
     def handle_endtag(self, tag):
         self.line.tags += 1
+        if tag == "a":
+            self.in_link = False
         if tag not in VOID:
             self._close(tag)
 
@@ -145,6 +159,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if self.stack[-1].tag not in ("script", "style"):
             self.line.parts.append(data)
+            if self.in_link:
+                self.line.linked += len(data.strip())
 
     def close(self):
         super().close()
@@ -212,6 +228,24 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
         threshold = moved
 
 
+def with_inner_regions(page: PageLines, chosen: set[int]) -> set[int]:
+    """Adds the tables of chosen cells, and all regions inside of chosen ones but menus, whose text is mostly links."""
+    chosen = set(chosen)
+    for region in sorted(page.cells & chosen, reverse=True):
+        chosen.add(page.outer_regions[region])
+    links, linked, chars = (np.zeros(len(page.outer_regions), dtype=int) for _ in range(3))
+    for line in page.lines:
+        if not line.chrome:
+            links[line.region] += line.links
+            linked[line.region] += line.linked
+            chars[line.region] += len(line.text)
+    for region in range(1, len(page.outer_regions)):
+        is_menu = links[region] >= MENU_LINKS and 2 * linked[region] > chars[region]
+        if page.outer_regions[region] in chosen and not is_menu:
+            chosen.add(region)
+    return chosen
+
+
 def main_text(html: str | None) -> str:
     """Text of the article of one page: its blocks in page order, with an empty line between; empty if it has none."""
     if not html:
@@ -236,6 +270,7 @@ def main_text(html: str | None) -> str:
         chosen = dense_articles or {max(articles, key=lambda r: (weight[r], -r))}
     else:
         chosen = {r for r, w in weight.items() if w >= 1} or {max(weight, key=lambda r: (weight[r], -r))}
+        chosen = with_inner_regions(page, chosen)
     return "\n\n".join(x.text for x in lines if not x.chrome and x.region in chosen)
 
 

@@ -24,6 +24,18 @@ def test_pages_without_article_element():
     assert main_text(page) == f"{PLAIN}\n\nYes.\n\n{PLAIN}"
 
 
+def test_short_blocks_of_pages_without_article_element():
+    page = f"""<body><div>{MENU}</div><div id="text"><h2>Part</h2><p>{STORY}</p><ul><li>One</li><li>Two</li></ul><p>{STORY}</p>
+      <blockquote>Said</blockquote><table><tr><th>Year</th><td>1999</td></tr></table><div>Box</div></div><div><a>x</a><a>y</a></div></body>"""
+    assert main_text(page).split("\n\n") == ["Part", PLAIN, "One", "Two", PLAIN, "Said", "Year", "1999", "Box"]
+
+
+def test_page_laid_out_as_a_table():
+    links = "".join(f"<a href='/{i}'>Item {i}</a><br>" for i in range(5))
+    page = f"<table><tr><td>{links}</td><td><h2>Part</h2><p>{STORY}</p><p>{STORY}</p></td></tr></table>"
+    assert main_text(page).split("\n\n") == ["Part", PLAIN, PLAIN]
+
+
 def test_marks_do_not_exclude_the_article():
     story = f"<p>{STORY}</p><p>{STORY}</p>"
     for before, after in (('<div class="content has-sidebar"><article>', "</article><ul><li>Other</li></ul></div>"),
