@@ -26,6 +26,10 @@ UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x(
 #: The shortest secret has 12 characters, which are 16 in base64.
 SHORTEST_BASE64 = 16
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}(?![A-Za-z0-9+/_-])" % SHORTEST_BASE64)
+#: A word in base64 with the lines that go on with it; line breaks may be escaped, as in JSON.
+BASE64_LINES = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}
+    (?:(?:\r?\n|(?:\\r)?\\n)[ \t]*[A-Za-z0-9+/_-]+(?=={0,2}[ \t]*(?:[\r\n\\"'<]|\Z)))+={0,2}""" % SHORTEST_BASE64, re.VERBOSE)
+LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 SEPARATOR = re.compile("[/_-]")
 #: What text does not hold: control characters, and what stands for bytes that are no characters.
 UNREADABLE = re.compile("[\0-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
@@ -91,14 +95,39 @@ def unwrap_unicode(text: str) -> list[tuple[int, int, str]]:
 
 
 def unwrap_base64(text: str) -> list[tuple[int, int, str]]:
-    """Words in base64, plain or URL-safe, whose bytes are text or a gzip or zlib stream of text."""
+    """Words in base64, plain or URL-safe and also over several lines, whose bytes are text, compressed or not."""
+    parts, at = [], 0
+    for m in BASE64_LINES.finditer(text):
+        end, decoded = joined_lines(m[0])
+        if decoded:
+            parts += [*single_words(text, at, m.start()), (m.start(), m.start() + end, decoded)]
+            at = m.start() + end
+    return parts + single_words(text, at, len(text))
+
+
+def joined_lines(block: str) -> tuple[int, str | None]:
+    """What the lines of a block decode to together, and where they end; a last line that is no base64 is left out."""
+    breaks = list(LINE_BREAK.finditer(block))
+    widths = [b.start() - a.end() for a, b in zip(breaks, breaks[1:])]
+    if widths and (min(widths) < max(widths) or len(block.rstrip("=")) - breaks[-1].end() > widths[0]):
+        return 0, None
+    whole = readable(base64_bytes(LINE_BREAK.sub("", block)))
+    if not whole or UNREADABLE.search(whole):
+        end = breaks[-1].start()
+        shorter = readable(base64_bytes(LINE_BREAK.sub("", block[:end])))
+        if shorter and not UNREADABLE.search(shorter):
+            return end, shorter
+    return len(block), whole
+
+
+def single_words(text: str, at: int, until: int) -> list[tuple[int, int, str]]:
     parts = []
-    for m in BASE64.finditer(text):
+    for m in BASE64.finditer(text, at, until):
         decoded = readable(base64_bytes(m[0]))
-        if decoded:
+        words = [] if decoded and readable_until(m[0], 0) else separated_words(m[0])
+        if decoded and not words:
             parts.append((*m.span(), decoded))
-        else:
-            parts += [(m.start() + start, m.start() + end, new) for start, end, new in separated_words(m[0])]
+        parts += [(m.start() + start, m.start() + end, new) for start, end, new in words]
     return parts
 
 
@@ -140,10 +169,11 @@ def readable_until(run: str, start: int) -> int:
                 return start
             size = len(raw) - len(stream.unused_data)
             return start - size * 4 // -3 if stream.unused_data else len(run)
-        text = codecs.utf_8_decode(raw, "replace", False)[0]
+        encoding = encoding_of(raw)
+        text = codecs.getincrementaldecoder(encoding)("replace").decode(raw)
         wrong = UNREADABLE.search(text)
         if wrong:
-            return start - len(text[:wrong.start()].encode()) * 4 // -3
+            return start - len(text[:wrong.start()].encode(encoding)) * 4 // -3
         if start + width >= len(run):
             return len(run)
         width *= 2
@@ -153,20 +183,39 @@ def is_compressed(raw: bytes) -> bool:
     return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] * 256 + raw[1]) % 31 == 0
 
 
+def inflated(raw: bytes) -> bytes:
+    """The bytes without any layer of compression. Streams that contain themselves end when they come up again."""
+    seen = set()
+    while is_compressed(raw) and raw not in seen:
+        seen.add(raw)
+        out, rest = [], raw
+        while is_compressed(rest):
+            stream = zlib.decompressobj(47)
+            try:
+                out.append(stream.decompress(rest))
+            except zlib.error:
+                break
+            rest = stream.unused_data
+        if not out:
+            break
+        raw = b"".join(out)
+    return raw
+
+
+def encoding_of(raw: bytes) -> str:
+    """UTF-16 if the bytes start with its mark or every fifth is zero at least, else UTF-8."""
+    if raw[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return "utf-16-le" if raw[:2] == codecs.BOM_UTF16_LE else "utf-16-be"
+    if 5 * raw.count(0) < len(raw) or not raw:
+        return "utf-8"
+    return "utf-16-le" if raw[1::2].count(0) > raw[::2].count(0) else "utf-16-be"
+
+
 def readable(raw: bytes) -> str | None:
-    """The bytes as text, inflated first if they are compressed; None if they are neither."""
-    if is_compressed(raw):
-        try:
-            raw = zlib.decompressobj(47).decompress(raw)
-        except zlib.error:
-            pass
-    if any(b < 9 for b in raw[:16]):
-        return None
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or all(c.isprintable() or c.isspace() for c in text) else None
+    """The bytes as text, inflated first if they are compressed; None if less than three quarters of it are text."""
+    raw = inflated(raw)
+    text = raw.decode(encoding_of(raw), "replace")
+    return text if 4 * len(UNREADABLE.findall(text)) <= len(text) else None
 
 
 UNWRAPPERS = (unwrap_url, unwrap_unicode, unwrap_base64)
