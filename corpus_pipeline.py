@@ -20,10 +20,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of similar ones."""
-    groups = similar_groups(docs, percent=80, n=5)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest doc_id of each group of similar ones.
+
+    Rows that share a doc_id are compared like other documents; of similar ones, that with the smallest hash stays. Rows
+    without a doc_id come after all others. Rows that are equal in every column become one.
+    """
+    row_hash = F.xxhash64(*docs.columns)
+    shared = docs.groupBy(F.col("doc_id").alias("shared_id")).agg(
+        F.count("*").alias("n_rows"), F.min(row_hash).alias("first_hash")).where("n_rows > 1 or shared_id is null")
+    shared = stored(shared, f"{work_dir(spark, 'shared-ids')}/rows")
+    late_key = F.shiftrightunsigned(row_hash, 2).bitwiseOR(F.lit(1 << 62))
+    is_first = F.col("n_rows").isNull() | F.col("shared_id").isNotNull() & (row_hash == F.col("first_hash"))
+    keyed = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left").withColumn(
+        "row_key", F.when(is_first, F.col("doc_id").cast("long")).otherwise(late_key))
+    groups = similar_groups(keyed, percent=80, n=5, key_col="row_key")
+    copies = groups.where("component_id != row_key").select("row_key")
+    once = keyed.where("n_rows is null").union(keyed.where("n_rows is not null").dropDuplicates(["row_key"]))
+    return once.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from corpus_pipeline import drop_near_copies
 from tablelearn.llm.components import connected_components
 from tablelearn.llm.ngram_join import similar_groups
 from tablelearn.llm.order_minhash import ENTRIES, edited, fingerprint, fingerprint_with_next, likeness
@@ -74,3 +75,14 @@ def test_moved_halves_lower_the_likeness():
     a, b = ("".join(rng.choice("abcdefghij ") for _ in range(2000)) for _ in range(2))
     assert len(fingerprint(a)) == ENTRIES
     assert likeness(fingerprint(a + b), fingerprint(b + a)) < 0.8 < likeness(fingerprint(a + b), fingerprint(a + b + "end"))
+
+
+def test_one_row_stays_of_copies_with_equal_or_missing_ids(spark):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "another text of the same id", "x"),
+            (2, "A b c d e f", "x"), (None, "a b c d e f", "x"), (None, "only here and without id", "x"),
+            (None, "only here and without id", "y"), (3, None, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept.collect()) == [
+        (0, "only here and without id"), (1, "a b c d e f"), (1, "another text of the same id"), (3, ""), (4, "")]
