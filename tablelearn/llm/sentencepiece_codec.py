@@ -90,14 +90,14 @@ class PieceEncoder:
         return out
 
     def _learn(self, segments: set[str]) -> None:
-        """Remember the ids of new segments. The library sees each behind a line break, which keeps it apart."""
+        """Remember the ids of new segments, which have to be those of the library. It sees each behind a line break, which keeps it apart."""
         new = list(segments)
         checked = self.library.encode(["\n" + s.replace(SPACE, " ") for s in new], num_threads=1)
         for segment, ids in zip(new, checked):
             merged = self.merge(segment)
             if merged != ids[2:]:
                 self.differing += 1
-                merged = ids[2:]
+                raise ValueError(f"merging gives other ids than the library for {segment[:80]!r}")
             self.known[segment] = struct.pack(f"<{len(merged)}I", *merged)
 
     def encode(self, texts: list[str]) -> list[bytes]:

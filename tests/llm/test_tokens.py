@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tablelearn.llm.sentencepiece_codec import default_model_path, encode_texts, encoder
+from tablelearn.llm.sentencepiece_codec import PieceEncoder, default_model_path, encode_texts, encoder
 from tablelearn.llm.sequence_packing import default_tokenizer_path, pack_pieces, sum_of_squares_places, token_pieces
 
 TEXTS = [None, "", " ", "a", "The end.", "  two  spaces ", "line\nbreak\r\n\ttab", "naïve café, 東京 😀", "▁mark", "a\x00b",
@@ -36,6 +37,13 @@ def test_merging_agrees_with_the_library_without_its_help():
     assert own.differing == 0
 
 
+def test_other_ids_than_the_library_are_an_error():
+    own = PieceEncoder(open(default_model_path(), "rb").read())
+    own.merge = lambda segment: [0]
+    with pytest.raises(ValueError, match="other ids"):
+        own.encode(["The end."])
+
+
 def test_pieces_hold_the_tokenizer_ids_and_sequences_are_gapless(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
     tokenizer.encode_special_tokens = True
