@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.exact_topk import top_inner_products
 from tablelearn.llm.html_text import extract_main_text
+from tablelearn.llm.language_id import fit_languages, identify_languages
 from tablelearn.llm.ngram_join import similar_groups
 from tablelearn.llm.order_minhash import fingerprint_with_next
 from tablelearn.llm.secret_scan import scan_secrets
@@ -107,3 +108,11 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archives all pages as WARC records and describes the records as they are read back."""
     return read_records(archive_pages(table(spark, sf_dir, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(documents.where(~is_held_out))
+    return identify_languages(documents.select("doc_id", "text", is_held_out.alias("held_out")), model).drop("text")
