@@ -135,13 +135,17 @@ def fit_languages(documents: DataFrame, text_col: str = "text", lang_col: str =
     uses = [(language, i, side, -(-most_documents // len(groups[g][option])))
             for i, (g, a, b) in enumerate(machines) for side, option in ((1, a), (-1, b)) for language in groups[g][option]]
 
-    @F.pandas_udf("array<float>")
-    def profiles(texts: pd.Series) -> pd.Series:
-        return texts.map(profile)
+    @F.pandas_udf("slots array<int>, shares array<float>")
+    def profiles(texts: pd.Series) -> pd.DataFrame:
+        used = [(slots, found[slots]) for found in map(profile, texts) for slots in [np.flatnonzero(found)]]
+        return pd.DataFrame(used, columns=["slots", "shares"])
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "order"])
-        weights = separate(np.stack(rows.profile.to_numpy()), rows.side.to_numpy(np.float64))
+        found = np.zeros((len(rows), SLOTS), np.float32)
+        for own, slots, shares in zip(found, rows.slots, rows.shares):
+            own[slots] = shares
+        weights = separate(found, rows.side.to_numpy(np.float64))
         return pd.DataFrame({"machine": rows.machine.iloc[:1], "weights": [weights]})
 
     planes = {}
@@ -150,7 +154,8 @@ def fit_languages(documents: DataFrame, text_col: str = "text", lang_col: str =
                               F.xxhash64(key_col, text_col).alias("order"))
         place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
         drawn = (drawn.withColumn("place", place).where(F.col("place") <= most_documents)
-                 .select("language", "order", "place", profiles("text").alias("profile")))
+                 .select("language", "order", "place", profiles("text").alias("profile"))
+                 .select("language", "order", "place", "profile.*"))
         # One row for every language and machine that it has a part in.
         wanted = documents.sparkSession.createDataFrame(uses, "language string, machine int, side int, most int")
         fitted = (drawn.join(F.broadcast(wanted), "language").where("place <= most")
