@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import count as count_up
 from operator import methodcaller
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ from tablelearn.session import work_dir
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a task counts before it hands its counts on.
 COUNTED_AT_ONCE = 1 << 17
-#: Longest stretch around an edit that may differ before two words are compared letter by letter.
-STRETCH = 3
+#: Letters around an edit that may differ before two words are compared letter by letter; for a long word, an eighth.
+STRETCH, SHARE = 3, 8
 
 
 def count_words(texts: DataFrame, text_col: str = "text", least_length: int = 7) -> DataFrame:
@@ -81,52 +82,53 @@ class GramOrder:
         return best[1:]
 
 
-def contexts(word: str, at: int, right: bool, begin: int = 0) -> Iterator[str]:
+def contexts(word: str, at: int, right: bool, begin: int = 0) -> list[str]:
     """What stays of a word with a kept bigram `at` if one edit hits the letters right (or left) of it.
 
-    The edit lies in one of several stretches; everything outside the stretch is in the key, with the length of the shorter
-    word, whether both lengths differ, and the place of the bigram. Stretches that end before letter `begin` are left out.
+    The edit lies in one of several stretches; everything outside the stretch is in the key, after the side, the length of
+    the shorter word, the place of the bigram and that of the stretch. Stretches that end before letter `begin` are left out.
     """
-    start, length = (at + 2, len(word) - at - 2) if right else (0, at)
-    gram_place = at if right else len(word) - at
+    keys = []
+    start, end, place = (at + 2, len(word), at) if right else (0, at, len(word) - at)
     for other in (-1, 0, 1):  # the other word is so much longer
-        shorter = min(length, length + other)
+        shorter = end - start + min(other, 0)
         if shorter < 0 or shorter == 0 == other:
             continue
-        for a in range(0, max(shorter, 1), STRETCH):
-            z = min(a + STRETCH, shorter)
+        length = len(word) + min(other, 0)
+        head, stretch = f"{right:d}{other != 0:d} {length} {place} ", max(STRETCH, length // SHARE)
+        for a in range(0, shorter or 1, stretch):
+            z = min(a + stretch, shorter)
             if start + z >= begin:
-                kept = f"{word[:start + a]} {word[start + length - (shorter - z):]}"
-                yield f"{right:d}{other != 0:d} {min(len(word), len(word) + other)} {gram_place} {a} {kept}"
+                keys.append(f"{head}{a}{word[:start + a]} {word[end - shorter + z:]}")
+    return keys
 
 
-def pivot_keys(word: str, pivots: tuple[int, int]) -> Iterator[str]:
+def pivot_keys(word: str, pivots: tuple[int, int]) -> list[str]:
     """Keys for every possible edit, each with a pivot that the edit leaves alone."""
     first, second = pivots
-    yield from contexts(word, first, right=False)
-    yield from contexts(word, second, right=False, begin=first)
-    yield from contexts(word, first, right=True, begin=second)
+    return [*contexts(word, first, right=False), *contexts(word, second, right=False, begin=first),
+            *contexts(word, first, right=True, begin=second)]
 
 
-def prefix_keys(word: str, prefix: list[int]) -> Iterator[str]:
+def prefix_keys(word: str, prefix: list[int]) -> list[str]:
     """Keys under which other words' pivots find a bigram of this word's prefix."""
-    for at in prefix:
-        yield from contexts(word, at, right=False)
-        yield from contexts(word, at, right=True)
+    return [key for at in prefix for right in (False, True) for key in contexts(word, at, right)]
 
 
 def keyed(words: DataFrame, order: GramOrder, pivots: bool) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for word, n in zip(batch.word, batch.n.tolist()):
+            keys, counts, lasts = [], [], []
+            for word in batch.word:
                 prefix = order.prefix(word)
                 found = pivot_keys(word, order.pivots(word, prefix)) if pivots else prefix_keys(word, prefix)
-                last = order.last(word, prefix)
-                rows += [(xxhash.xxh3_64_intdigest(key) - (1 << 63), word, n, last) for key in set(found)]
-            yield pd.DataFrame(rows, columns=["key", "word", "n", "last"])
+                keys += map(xxhash.xxh3_64_intdigest, found)
+                counts.append(len(found))
+                lasts.append(order.last(word, prefix))
+            rows = batch.assign(last=lasts).iloc[np.repeat(np.arange(len(batch)), counts)]
+            yield rows.assign(key=np.array(keys, np.uint64).view(np.int64))
 
-    return words.mapInPandas(run, "key long, word string, n long, last int")
+    return words.select("word", "n").mapInPandas(run, "word string, n long, last int, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -159,9 +161,9 @@ def group_variants(texts: DataFrame, text_col: str = "text", least_length: int =
     """Every word of the texts with the common word that it is probably a misspelling of.
 
     Words are runs of at least `least_length` letters (A-Z, a-z, U+00C0 to U+00FF; A-Z count as a-z) that occur
-    `least_count` times or more. Two are near if one inserted, deleted or replaced letter makes them equal. A word's `form` is its most frequent near
-    word (of equally frequent ones the first in code-point order) if that occurs at least `times` times as often; null
-    otherwise. `root` is the last word that one gets to from form to form, or the word itself.
+    `least_count` times or more. Two are near if one inserted, deleted or replaced letter makes them equal. A word's
+    `form` is its most frequent near word (of equally frequent ones the first in code-point order) if that occurs at least
+    `times` times as often; null otherwise. `root` is the last word that one gets to from form to form, or the word itself.
 
     Returns (word, form, root, n, n_near, form_n): n is the word's count, n_near that of its near words, form_n that of
     its form. Null and empty texts have no words, other columns are ignored, and repeated rows count each time. Texts
@@ -172,13 +174,15 @@ def group_variants(texts: DataFrame, text_col: str = "text", least_length: int =
     folder = work_dir(texts.sparkSession, "word-variants")
     words = stored(count_words(texts, text_col, least_length).where(F.col("n") >= least_count), f"{folder}/words")
     # A word has few possible neighbours (its letters times the alphabet), which bounds each set.
-    near = near_words(words).groupBy("word").agg(F.collect_set(F.struct((-F.col("other_n")).alias("order"), "other")).alias("near"))
+    other = F.struct((-F.col("other_n")).alias("order"), "other")
+    near = near_words(words).groupBy("word").agg(F.collect_set(other).alias("near"))
     best = F.array_min("near")
-    near = near.select("word", F.size("near").cast("long").alias("n_near"), best["other"].alias("best"), (-best["order"]).alias("best_n"))
+    near = near.select("word", F.size("near").cast("long").alias("n_near"), best["other"].alias("best"),
+                       (-best["order"]).alias("best_n"))
     is_form = F.col("best_n") >= F.col("n") * times
     found = words.join(near, "word", "left").select(
-        "word", F.when(is_form, F.col("best")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
-        F.when(is_form, F.col("best_n")).alias("form_n"))
+        "word", F.when(is_form, F.col("best")).alias("form"), "n",
+        F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(is_form, F.col("best_n")).alias("form_n"))
     found = stored(found, f"{folder}/forms")
     steps = found.where("form is not null").select("word", F.col("form").alias("root"), F.lit(True).alias("moved"))
     for i in count_up():

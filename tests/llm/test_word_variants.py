@@ -34,7 +34,7 @@ def test_variants_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
     letters = "abé"  # few letters give many near words, ties and repeated bigrams
     words = Counter()
-    for length in (7, 8, 9, 12):
+    for length in (7, 8, 9, 12, 40):
         for _ in range(60):
             word = "".join(rng.choice(letters) for _ in range(length))
             for _ in range(4):
@@ -47,7 +47,7 @@ def test_variants_equal_those_of_all_pairs(spark):
     counts = {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
     table = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, n int, word string").repartition(5)
     found = group_variants(table).collect()
-    assert len(found) == len(counts) > 300
+    assert len(found) == len(counts) > 350
     rows = expected(counts)
     assert {tuple(r) for r in found} == rows
     assert any(form and root != form for _, form, root, *_ in rows)
