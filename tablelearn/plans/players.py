@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +14,14 @@ from tablelearn.operators import features as fe
 from tablelearn.operators.classify import argmax_label, fit_lda, fit_one_vs_rest
 from tablelearn.operators.linear import log_grid
 from tablelearn.operators.ranking import exact_rank
+from tablelearn.operators.trees import Trees, fit_trees, poisson_weights
+from tablelearn.session import work_dir
 from tablelearn.sources.tables import read_table
 
 FEATURES = ["poss", "mp", "raptor_total", "pace_impact"]
 LABEL, KEY, CLASSES = "war_class", "player_season_id", [1, 2, 3]
 SPLIT_SEED = 42
+TREES, FOREST_DEPTH, TREE_DEPTH = 50, 5, 3
 
 
 def players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +74,49 @@ def player_logistic_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFram
     found = zip(penalties, accuracy.tolist(), f1.mean(axis=1).tolist(), weighted.tolist())
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(found)],
                                  "lambda double, accuracy double, macro_f1 double, weighted_f1 double, chosen boolean")
+
+
+def stored_players(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The features in shared storage, with a mark on the training rows: four fifths by the hash of their key."""
+    df = exact_rank(players(spark, data_dir).withColumn("u", md5_uniform(KEY, SPLIT_SEED)), "u", KEY)
+    path = f"{work_dir(spark, job)}/players"
+    df.select(KEY, *FEATURES, LABEL, (F.col("rank") < F.floor(F.col("group_n") * 0.8)).alias("is_train")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def player_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf and class of every player season in an exact entropy tree. A leaf is named by its turns from the root."""
+    df = players(spark, data_dir)
+    model = fit_trees(df, FEATURES, LABEL, TREE_DEPTH)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[FEATURES].to_numpy()
+            turns = [f"{node:b}"[1:].replace("0", "L").replace("1", "R") for node in model.leaves(x)[:, 0].tolist()]
+            yield pd.DataFrame({KEY: batch[KEY], "leaf": turns, "y_pred": np.array(model.classes)[model.votes(x)[:, 0]]})
+
+    return df.select(KEY, *FEATURES).mapInPandas(place, f"{KEY} long, leaf string, y_pred int")
+
+
+def fit_forest(train: DataFrame) -> Trees:
+    return fit_trees(train, FEATURES, LABEL, FOREST_DEPTH, poisson_weights(KEY, TREES, SPLIT_SEED), TREES)
+
+
+def vote_shares(df: DataFrame, model: Trees) -> DataFrame:
+    """Adds p1, p2 and p3, each class's share of the trees, and y_pred, the first class with the most votes."""
+    schema = f"{KEY} long, {LABEL} int, p1 double, p2 double, p3 double, y_pred int"
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            votes = np.array(model.classes)[model.votes(batch[FEATURES].to_numpy())]
+            counts = np.stack([(votes == c).sum(axis=1) for c in CLASSES], axis=1)
+            shares = {f"p{c}": n / votes.shape[1] for c, n in zip(CLASSES, counts.T)}
+            yield batch[[KEY, LABEL]].assign(**shares, y_pred=np.array(CLASSES)[counts.argmax(axis=1)])
+
+    return df.select(KEY, *FEATURES, LABEL).mapInPandas(vote, schema)
+
+
+def player_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and vote shares of the held-out player seasons from fifty trees on samples of the others."""
+    df = stored_players(spark, data_dir, "player-forest")
+    return vote_shares(df.where("not is_train"), fit_forest(df.where("is_train"))).drop(LABEL)
