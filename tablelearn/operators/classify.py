@@ -1,9 +1,8 @@
 """Linear classifiers: L2 logistic regression (binary and one-vs-rest) and linear
 discriminant analysis.
 
-Logistic fits use MLlib's distributed L-BFGS at its optimum (`standardization=False`
-so the penalty applies to the given features, and MLlib's objective
-mean log-loss + regParam/2 ||w||^2 is exactly the one wanted). Discriminant analysis
+Logistic fits take Newton steps; all classes and penalties that are fitted together
+share each pass over the rows. Discriminant analysis
 needs only per-class moments, one aggregation. Scoring is a column expression with
 literal weights, so it stays inside whole-stage codegen.
 """
@@ -13,12 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.moments import grouped_moments, merge_all
+from tablelearn.operators.sums import sum_over_rows
+
+#: Most Newton steps, and the expected fall of the loss at which a last step is taken; the step after it would be far smaller.
+STEPS, ENOUGH = 100, 1e-10
 
 
 @dataclass
@@ -38,18 +40,65 @@ class BinaryLogistic:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+def fit_logistics(df: DataFrame, features: list[str], positives: list[Column], penalties: list[float],
+                  weight_col: str | None = None) -> list[list[BinaryLogistic]]:
+    """For each penalty, one model per condition in `positives`.
+
+    Each minimises the weighted mean log-loss + penalty / 2 * ||w||^2, with a free constant. Rows with a null feature take
+    no part. Every Newton step of all models is one pass; a model whose loss would rise takes half the step.
+    """
+    d, models = len(features) + 1, len(positives) * len(penalties)
+    weight = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
+    values = [F.col(f).cast("double") for f in features]
+    rows = df.where(F.forall(F.array(*[F.isnotnull(v) for v in values]), lambda known: known)).select(
+        F.array(*values, F.lit(1.0)).alias("x"), F.array(*[p.cast("double") for p in positives]).alias("y"),
+        weight.alias("weight"))
+    of = np.tile(np.arange(len(positives)), len(penalties))
+    penalty = np.repeat(penalties, len(positives))[:, None] * np.append(np.ones(d - 1), 0.0)
+
+    def passed(w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Loss, slope and curvature of every model at the weights `w`."""
+        def batch_sum(batch: pa.RecordBatch) -> np.ndarray:
+            x, y = (batch.column(i).flatten().to_numpy().reshape(batch.num_rows, -1) for i in (0, 1))
+            each = batch.column(2).to_numpy()[:, None]
+            z, y = x @ w.T, y[:, of]
+            p = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+            loss = (each * (np.logaddexp(0, z) - y * z)).sum(axis=0)
+            pairs = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            slope, curve = (each * (p - y)).T @ x, (each * p * (1 - p)).T @ pairs
+            return np.concatenate([[each.sum()], loss, slope.ravel(), curve.ravel()])
+
+        total = sum_over_rows(rows, batch_sum, 1 + models * (1 + d + d * d))
+        n, loss, slope, curve = np.split(total, np.cumsum([1, models, models * d]))
+        n = max(n[0], 1e-300)
+        return (loss / n + (penalty * w * w).sum(axis=1) / 2, slope.reshape(models, d) / n + penalty * w,
+                curve.reshape(models, d, d) / n + penalty[:, :, None] * np.eye(d))
+
+    w = np.zeros((models, d))
+    loss, slope, curve = passed(w)
+    step = np.stack([np.linalg.lstsq(c, s, rcond=None)[0] for c, s in zip(curve, slope)])
+    for _ in range(STEPS):
+        expected = (step * slope).sum(axis=1)
+        going = expected > ENOUGH
+        if not going.any():
+            break
+        further = np.where(going[:, None], w - step, w)
+        new = passed(further)
+        better = going & (new[0] <= loss - 1e-4 * expected + 1e-14)
+        step[going & ~better] /= 2
+        w[better] = further[better]
+        for old, found in zip((loss, slope, curve), new):
+            old[better] = found[better]
+        for i in np.flatnonzero(better):
+            step[i] = np.linalg.lstsq(curve[i], slope[i], rcond=None)[0]
+    fitted = [BinaryLogistic(list(features), float(v[-1]), v[:-1].copy()) for v in w - step]
+    return [fitted[i:i + len(positives)] for i in range(0, models, len(positives))]
+
+
 def fit_logistic(df: DataFrame, features: list[str], positive: Column, lam: float,
-                 weight_col: str | None = None, max_iter: int = 1000, tol: float = 1e-12) -> BinaryLogistic:
+                 weight_col: str | None = None) -> BinaryLogistic:
     """Minimise weighted mean log-loss + lam/2 ||w||^2 with a free, unpenalised bias."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        df.withColumn("_label", positive.cast("double")))
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=lam, elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-                            family="binomial")
-    if weight_col:
-        lr = lr.setWeightCol(weight_col)
-    model = lr.fit(assembled)
-    return BinaryLogistic(list(features), float(model.intercept), np.array(model.coefficients.toArray()))
+    return fit_logistics(df, features, [positive], [lam], weight_col)[0][0]
 
 
 @dataclass
@@ -68,8 +117,14 @@ class OneVsRest:
 
 def fit_one_vs_rest(df: DataFrame, features: list[str], label: str, classes: list, lam: float,
                     weight_col: str | None = None) -> OneVsRest:
-    return OneVsRest(list(classes), [fit_logistic(df, features, F.col(label) == F.lit(c), lam, weight_col)
-                                     for c in classes])
+    return fit_one_vs_rest_path(df, features, label, classes, [lam], weight_col)[0]
+
+
+def fit_one_vs_rest_path(df: DataFrame, features: list[str], label: str, classes: list, penalties: list[float],
+                         weight_col: str | None = None) -> list[OneVsRest]:
+    """The models for every penalty, fitted in the same passes."""
+    found = fit_logistics(df, features, [F.col(label) == F.lit(c) for c in classes], penalties, weight_col)
+    return [OneVsRest(list(classes), models) for models in found]
 
 
 @dataclass

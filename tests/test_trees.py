@@ -66,7 +66,7 @@ def test_player_tree(spark, sf001):
     assert found == dict(zip(rows.player_season_id, leaves))
 
 
-def test_forest_is_the_same_under_any_partitioning(spark, sf001):
+def test_forest_is_the_same_under_any_partitioning(spark, sf001, tmp_path):
     first = players.player_random_forest(spark, sf001).toPandas().set_index("player_season_id").sort_index()
     shares = first[["p1", "p2", "p3"]].to_numpy()
     assert np.allclose(shares * 50, np.round(shares * 50)) and np.allclose(shares.sum(axis=1), 1)
@@ -74,7 +74,7 @@ def test_forest_is_the_same_under_any_partitioning(spark, sf001):
     labels = pd.read_parquet(f"{sf001}/players.parquet").set_index("player_season_id").war_class
     assert len(first) == len(labels) - math.floor(0.8 * len(labels))
     assert (first.y_pred == labels[first.index]).mean() > 0.6
-    df = players.stored_players(spark, sf001, "again")
+    df = players.stored_players(spark, sf001, str(tmp_path))
     again = players.vote_shares(df.where("not is_train"), players.fit_forest(df.where("is_train").repartition(7)))
     assert first.equals(again.drop("war_class").toPandas().set_index("player_season_id").sort_index())
 
