@@ -30,15 +30,15 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         ends = [token.endswith("</w>") for token, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self.ends = np.array(ends)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of new words. Letters are one closed run of tokens each, so many can be encoded as one text."""
-        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        words = [w for w in new.union(stems.values()) if w.isalpha() and w not in self.known]
+        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and only_letters(w[:-1])}
+        words = [w for w in new.union(stems.values()) if only_letters(w) and w not in self.known]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
         if len(cuts) == len(words):
@@ -56,12 +56,23 @@ class WordTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [lower_ascii(t).replace("\n", " ").split(" ") for t in texts]
+        lowered = [lower_ascii(t) for t in texts]
+        # Special tokens are told by their case and their surroundings, so texts that may hold one are encoded whole.
+        whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.special)}
+        split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
         new = set().union(*split) - self.known.keys()
         if new:
             self._learn(new)
         known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        found = [b"".join(map(known, words)) for words in split]
+        for i in whole:
+            found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+
+def only_letters(word: str) -> bool:
+    """Whether a word is one run of letters, also in lower case: some letters then get a combining mark."""
+    return word.isalpha() and (word.isascii() or word.lower().isalpha())
 
 
 def lower_ascii(text: str) -> str:

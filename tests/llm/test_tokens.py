@@ -1,6 +1,7 @@
 """SentencePiece codec and sequence packing against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tablelearn.llm.sentencepiece_codec import PieceEncoder, default_model_path, encode_texts, encoder
-from tablelearn.llm.sequence_packing import default_tokenizer_path, pack_pieces, sum_of_squares_places, token_pieces
+from tablelearn.llm.sequence_packing import WordTokenizer, default_tokenizer_path, pack_pieces, sum_of_squares_places, token_pieces
 
 TEXTS = [None, "", " ", "a", "The end.", "  two  spaces ", "line\nbreak\r\n\ttab", "naïve café, 東京 😀", "▁mark", "a\x00b",
          "<s> </s> <unk>", "don't stop... now.", "word " * 3000, "x" * 5000, "é combining", "Same", "Same"]
@@ -46,7 +47,6 @@ def test_other_ids_than_the_library_are_an_error():
 
 def test_pieces_hold_the_tokenizer_ids_and_sequences_are_gapless(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     capacity = 64
     pieces = token_pieces(rows(spark), capacity=capacity)
     packed = pack_pieces(pieces, capacity=capacity).toPandas()
@@ -61,6 +61,19 @@ def test_pieces_hold_the_tokenizer_ids_and_sequences_are_gapless(spark):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist()
 
 
+def test_ids_of_random_texts_are_those_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    own = WordTokenizer(open(default_tokenizer_path(), encoding="utf-8").read())
+    rng = random.Random(9)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "BİLGİSİ", "İ", "e\u0301", "\u0307", "ǅ", "ß", "word", "Don't", "'s", "1", "٣",
+             ".", ",", "!", " ", " ", "  ", "\n", "\t", "\u00a0", "\u200b", "東", "😀", "<|", "</w>", "ª", "ﬁ", "\u0345", "Σ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(20000)]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for start in range(0, len(texts), 1000):
+        for text, ids, right in zip(texts[start:], own.encode(texts[start:start + 1000]), expected[start:]):
+            assert np.frombuffer(ids, "<u4").tolist() == right, repr(text)
+
+
 def test_each_piece_goes_where_the_squares_become_smallest():
     rng = np.random.default_rng(3)
     lengths, capacity = rng.integers(1, 13, 300), 12
