@@ -26,6 +26,8 @@ CHROME_WORDS = frozenset("""ad ads advert advertisement adverts alert banner bre
     complementary consent contentinfo cookie cookies discussion disqus footer gdpr header login masthead menu modal nav
     navbar navigation newsletter notice notification pagination popup promo promoted promotion related replies reply
     respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+#: Of these words, those for what readers write: it reads like an article, so its text can't clear it.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 ARTICLES = frozenset(["article", "main"])
 #: Elements of running text: a mark on a heading names its subject, and one on a word inside is no part of the page.
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
@@ -34,6 +36,12 @@ RUNNING = HEADINGS | {"p"}
 CONTAINERS = frozenset("center div section table td".split())
 MENU_LINKS = 3
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html", "head", "title"}
+#: Elements of a page's head; any other one ends it.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
+#: Elements without a closing tag end where one of these starts, unless a list or table between them is still open.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "td": ("td", "th"), "th": ("td", "th"),
+        "tr": ("td", "th", "tr")}
+HOLDERS = frozenset("dl menu ol select table ul".split())
 #: Standard deviation of the smoothing, in lines, and how many deviations it reaches.
 SMOOTHING, REACH = 1.0, 3
 
@@ -56,6 +64,7 @@ class Mark:
     """A form, or an element marked by a word, and what it holds; `outer` is the marked element around it."""
     outer: int
     by_word: bool
+    comments: bool = False
     articles: Counter = field(default_factory=Counter)
     title: bool = False
     chars: int = 0
@@ -79,6 +88,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.stack = [Open("", 0, False, False, 0, False)]
+        self.open: Counter[str] = Counter()
         self.outer_regions = [0]
         self.cells: set[int] = set()
         self.in_link = False
@@ -102,6 +112,10 @@ class PageLines(HTMLParser):
             elif tag == "hr":
                 self._break()
             return
+        if self.open["head"] and tag not in IN_HEAD:
+            self._close("head")
+        for ended in ENDS.get(tag, ()):
+            self._close(ended, until=HOLDERS)
         if tag in CLOSES_PARAGRAPH:
             self._close("p", until=BLOCKS - {"p"})
         around, region, inside, chrome, mark, _ = self.stack[-1]
@@ -110,7 +124,7 @@ class PageLines(HTMLParser):
             chrome = tag in CHROME and not (inside and tag == "header")
             by_word = attrs and tag not in HEADINGS and (breaks or self._starts_line(around)) and hinted(attrs, inside)
             if not chrome and (by_word or tag == "form"):
-                self.marks.append(Mark(mark, tag != "form"))
+                self.marks.append(Mark(mark, tag != "form", bool(by_word and by_word & COMMENT_WORDS)))
                 mark = len(self.marks) - 1
                 breaks = True
         if not chrome and tag in ARTICLES:
@@ -125,6 +139,7 @@ class PageLines(HTMLParser):
                 self.articles.add(region)
             elif tag == "td":
                 self.cells.add(region)
+        self.open[tag] += 1
         self.stack.append(Open(tag, region, inside, chrome, mark, breaks or chrome))
         if breaks or chrome:
             self._break()
@@ -144,8 +159,11 @@ class PageLines(HTMLParser):
 
     def _close(self, tag: str, until: frozenset = frozenset()) -> None:
         """Close the nearest open `tag` and what is open inside it; without one, or behind `until`, do nothing."""
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
+                self.open.subtract(x.tag for x in self.stack[i:])
                 ends = any(x.breaks for x in self.stack[i:])
                 if ends:
                     self._break()
@@ -167,21 +185,22 @@ class PageLines(HTMLParser):
         self._break()
 
 
-def hinted(attrs, in_article: bool) -> bool:
-    """Whether class, id or role hold a word for something other than an article; an article's header is part of it."""
+def hinted(attrs, in_article: bool) -> set[str]:
+    """Words in class, id and role for something other than an article; an article's header is part of it."""
+    found = set()
     for name, value in attrs:
         if value and name in ("class", "id", "role"):
             words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())) & CHROME_WORDS
-            if words - {"header"} or words and not in_article:
-                return True
-    return False
+            found |= words - {"header"} if in_article else words
+    return found
 
 
 def drop_marked(page: PageLines) -> None:
     """Turns lines of marked elements into chrome, unless an element holds the article, its title or most of the prose.
 
-    An element marked by a word also stays if most of its own text is prose. Prose are the lines with many characters
-    for each tag.
+    An element marked by a word also stays if most of its own text is prose. Readers' comments are prose too: they only stay
+    if they hold the article or its title, or if there is no other prose. Prose are the lines with many characters for each
+    tag.
     """
     lines = [x for x in page.lines if not x.chrome]
     if len(page.marks) == 1 or not lines:
@@ -190,6 +209,9 @@ def drop_marked(page: PageLines) -> None:
     for line, is_prose in zip(lines, prose):
         page.marks[line.mark].chars += len(line.text)
         page.marks[line.mark].prose += len(line.text) * bool(is_prose)
+    for mark in page.marks[1:]:
+        mark.comments |= page.marks[mark.outer].comments
+    unmarked = sum(m.prose for m in page.marks if m.comments or not m.outer and not m.by_word)
     for mark in page.marks[:0:-1]:
         outer = page.marks[mark.outer]
         outer.chars += mark.chars
@@ -200,8 +222,11 @@ def drop_marked(page: PageLines) -> None:
     kind = "article" if whole.articles["article"] else "main"
     dropped = [False]
     for mark in page.marks[1:]:
-        stays = (0 < whole.articles[kind] == mark.articles[kind] or 2 * mark.prose > whole.prose
-                 or mark.by_word and (mark.title or 2 * mark.prose > mark.chars))
+        stays = 0 < whole.articles[kind] == mark.articles[kind] or mark.by_word and mark.title
+        if mark.comments:
+            stays = stays or mark.prose >= unmarked
+        else:
+            stays = stays or 2 * mark.prose > whole.prose or mark.by_word and 2 * mark.prose > mark.chars
         dropped.append(dropped[mark.outer] or not stays)
     for line in lines:
         line.chrome = dropped[line.mark]

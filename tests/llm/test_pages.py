@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import time
 
 from tablelearn.llm.html_text import extract_main_text, main_text
 from tablelearn.llm.warc_archive import archive_pages, opened, read_records, record, sha1_base32, split_into_members
@@ -50,6 +51,27 @@ def test_marked_parts_of_an_article_stay_if_they_are_text():
     assert main_text(page).split("\n\n") == ["Head", PLAIN, "Related work", f"{PLAIN} Term", PLAIN]
 
 
+def test_elements_without_closing_tags():
+    page = f"""<html><head><title>T</title><body><table><tr><td><a>x</a><a>y</a><a>z</a><td class="menu">Menu
+      <tr><td><p>{STORY}<p>{STORY}</table>"""
+    assert main_text(page) == f"{PLAIN}\n\n{PLAIN}"
+    assert main_text(f"<head><title>T</title><p>{STORY}<ul><li class='share'>Share<li>{STORY}</ul>") == f"{PLAIN}\n\n{PLAIN}"
+
+
+def test_comments_are_left_out_even_if_they_are_long():
+    for n in (1, 3, 30):
+        comments = "".join(f"<div class='comment'><p>{STORY} I agree.</p></div>" for _ in range(n))
+        for around in ("article", "div"):
+            page = f"<body><{around}><h1>Head</h1><p>{STORY}</p><p>{STORY}</p><section id='comments'>{comments}</section></{around}></body>"
+            assert main_text(page) == f"Head\n\n{PLAIN}\n\n{PLAIN}"
+
+
+def test_time_grows_with_the_page():
+    start = time.perf_counter()
+    main_text("<div>" * 40000 + STORY + "</span>" * 40000)
+    assert time.perf_counter() - start < 10
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "just text"), (4, "<p"), (5, "<nav>menu</nav>"), (6, "<p>" * 3000 + "deep"), (6, "a < b")]
     found = extract_main_text(spark.createDataFrame([(i, h, "old") for i, h in pages], "page_id long, html string, text string"))
