@@ -21,7 +21,9 @@ SHORTEST_VALUE, SHORTEST_ACCESS, SHORTEST_HEX = 6, 20, 24
 ACCESS = re.compile(r"AKIA[A-Z0-9]{%d,}" % (SHORTEST_ACCESS - 4))
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{%d,}" % SHORTEST_HEX)
 
-URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: A byte in URL encoding, however often its percent sign was encoded again.
+URL_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+URL_BYTES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 #: The shortest secret has 12 characters, which are 16 in base64.
 SHORTEST_BASE64 = 16
@@ -70,17 +72,18 @@ def unwrap_url(text: str) -> list[tuple[int, int, str]]:
     """Percent-encoded bytes; each character keeps the span of its own bytes."""
     parts = []
     for m in URL_BYTES.finditer(text) if "%" in text else ():
-        raw = bytes.fromhex(m[0].replace("%", ""))
+        encoded = list(URL_BYTE.finditer(text, *m.span()))
+        raw = bytes(int(x[1], 16) for x in encoded)
         try:
             chars = raw.decode("utf-8")
         except UnicodeDecodeError:
             chars = raw.decode("latin-1")
             raw = b""
-        at = m.start()
+        at, used = m.start(), 0
         for c in chars:
-            width = 3 * (len(c.encode("utf-8")) if raw else 1)
-            parts.append((at, at + width, c))
-            at += width
+            used += len(c.encode("utf-8")) if raw else 1
+            parts.append((at, encoded[used - 1].end(), c))
+            at = encoded[used - 1].end()
     return parts
 
 
