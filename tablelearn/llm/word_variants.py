@@ -148,7 +148,8 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = keyed(words, order, pivots=True)
     prefixes = keyed(words, order, pivots=False).select(
         "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
-    one_way = (pivots.join(prefixes, "key").where("last <= other_last and word != other")
+    # Few words share a key, so each part of the pivots fits a hash table and nothing has to be sorted.
+    one_way = (pivots.hint("shuffle_hash").join(prefixes, "key").where("last <= other_last and word != other")
                .where(F.levenshtein("word", "other", 1) == 1))
     sides = F.array(F.struct("word", "n", "other", "other_n"),
                     F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),
