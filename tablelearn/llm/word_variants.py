@@ -115,6 +115,14 @@ def prefix_keys(word: str, prefix: list[int]) -> list[str]:
     return [key for at in prefix for right in (False, True) for key in contexts(word, at, right)]
 
 
+def odd_letters(word: str) -> int:
+    """Marks in sixteen bits which letters occur an odd number of times; one edit changes two bits at most."""
+    found = 0
+    for letter in word:
+        found ^= 1 << (ord(letter) & 15)
+    return found
+
+
 def keyed(words: DataFrame, order: GramOrder, pivots: bool) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -125,10 +133,10 @@ def keyed(words: DataFrame, order: GramOrder, pivots: bool) -> DataFrame:
                 keys += map(xxhash.xxh3_64_intdigest, found)
                 counts.append(len(found))
                 lasts.append(order.last(word, prefix))
-            rows = batch.assign(last=lasts).iloc[np.repeat(np.arange(len(batch)), counts)]
+            rows = batch.assign(last=lasts, odd=batch.word.map(odd_letters)).iloc[np.repeat(np.arange(len(batch)), counts)]
             yield rows.assign(key=np.array(keys, np.uint64).view(np.int64))
 
-    return words.select("word", "n").mapInPandas(run, "word string, n long, last int, key long")
+    return words.select("word", "n").mapInPandas(run, "word string, n long, last int, odd int, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -147,9 +155,9 @@ def near_words(words: DataFrame) -> DataFrame:
     order = GramOrder(dict(words.select(grams.alias("gram")).groupBy("gram").count().collect()))
     pivots = keyed(words, order, pivots=True)
     prefixes = keyed(words, order, pivots=False).select(
-        "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
-    # Few words share a key, so each part of the pivots fits a hash table and nothing has to be sorted.
-    one_way = (pivots.hint("shuffle_hash").join(prefixes, "key").where("last <= other_last and word != other")
+        "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
+        F.col("odd").alias("other_odd"))
+    one_way = (pivots.join(prefixes, "key").where("last <= other_last and bit_count(odd ^ other_odd) <= 2 and word != other")
                .where(F.levenshtein("word", "other", 1) == 1))
     sides = F.array(F.struct("word", "n", "other", "other_n"),
                     F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),
