@@ -163,7 +163,8 @@ class PageLines(HTMLParser):
             return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                self.open.subtract(x.tag for x in self.stack[i:])
+                for closed in self.stack[i:]:
+                    self.open[closed.tag] -= 1
                 ends = any(x.breaks for x in self.stack[i:])
                 if ends:
                     self._break()
