@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelearn.operators import clusters
+from tablelearn.operators import clusters, kmeans
 from tablelearn.plans import faces
 
 
@@ -88,6 +88,48 @@ def test_mixture_follows_a_plain_run(spark, small):
     assert faces_found.loglik.nunique() == 1
 
 
+@pytest.mark.parametrize("block", [512, 20])
+def test_cluster_numbers_share_their_passes(spark, small, monkeypatch, block):
+    monkeypatch.setattr(kmeans, "BLOCK", block)
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(m, 1, (25, 2)) for m in (0, 8, -8)] + [np.zeros((2, 2))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>").repartition(3).cache()
+    fits = kmeans.fit_many(rows, "id", "v", 2, [2, 3, 5])
+    found = kmeans.mean_silhouettes(rows, "id", "v", 2, fits)
+    pairs = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    for k, fit in fits.items():
+        apart = ((x[:, None] - fit.centres) ** 2).sum(axis=2)
+        own = apart.argmin(axis=1)
+        assert len(fit.centres) == k and np.isclose(fit.inertia, apart.min(axis=1).sum())
+        assert np.allclose(fit.centres, [x[own == c].mean(axis=0) for c in range(k)], atol=1e-6)
+        scores = []
+        for i in range(len(x)):
+            near = pairs[i, (own == own[i]) & (pairs[i] > 0)]
+            if len(near):
+                a, b = near.mean(), min(pairs[i, own == c].mean() for c in range(k) if c != own[i])
+                scores.append((b - a) / max(a, b))
+        assert np.isclose(found[k], np.mean(scores))
+    assert fits[3].inertia < 200 and max(found, key=found.get) == 3
+
+
+def test_more_clusters_than_different_rows(spark):
+    rows = spark.createDataFrame([(i, [float(i % 3)]) for i in range(9)], "id long, v array<double>")
+    fits = kmeans.fit_many(rows, "id", "v", 1, [2, 5])
+    assert len(fits[5].centres) == 3 and fits[5].inertia == 0 and fits[2].inertia == 1.5
+    assert kmeans.mean_silhouettes(rows, "id", "v", 1, fits)[5] is None
+    with pytest.raises(ValueError):
+        kmeans.fit_many(rows.where("id < 0"), "id", "v", 1, [2])
+
+
+def test_choice_of_the_number_of_clusters(spark, small):
+    table = kmeans.choose_k(pd.Series({5: 100.0, 6: 60.0, 7: 50.0, 8: 49.0}))
+    assert table.gain.tolist()[1:] == [40, 10, 1] and table.gain_drop.tolist()[2:] == [30, 9]
+    assert table.index[table.chosen].tolist() == [7]
+    found = faces.face_kmeans_select_k(spark, small[0]).toPandas()
+    assert found.k.tolist() == list(range(5, 21)) and found.chosen.sum() == 1 and (found.inertia > 0).all()
+    assert np.allclose(found.gain[1:], -np.diff(found.inertia))
+
+
 @pytest.mark.parametrize("block", [512, 20])
 def test_silhouette_equals_all_pairs(spark, small, monkeypatch, block):
     monkeypatch.setattr(clusters, "BLOCK", block)
