@@ -35,6 +35,8 @@ LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 SEPARATOR = re.compile("[/_-]")
 #: What text does not hold: control characters, and what stands for bytes that are no characters.
 UNREADABLE = re.compile("[\0-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
+#: As many characters in a row as the shortest secret has; binary data without them can't hold one, encoded or not.
+ROOM_FOR_SECRET = re.compile("[\x20-\x7e]{12}")
 
 Span = tuple[str, int, int]
 #: Decoded part of a layer: where it lies in the layer, and in the layer that it was decoded from.
@@ -215,10 +217,10 @@ def encoding_of(raw: bytes) -> str:
 
 
 def readable(raw: bytes) -> str | None:
-    """The bytes as text, inflated first if they are compressed; None if less than three quarters of it are text."""
+    """The bytes as text, inflated first if they are compressed; None if they are mostly no text and too broken for a secret."""
     raw = inflated(raw)
     text = raw.decode(encoding_of(raw), "replace")
-    return text if 4 * len(UNREADABLE.findall(text)) <= len(text) else None
+    return text if 4 * len(UNREADABLE.findall(text)) <= len(text) or ROOM_FOR_SECRET.search(text) else None
 
 
 UNWRAPPERS = (unwrap_url, unwrap_unicode, unwrap_base64)
