@@ -15,7 +15,7 @@ from tablelearn.llm.words import Words, in_parts, mixed, words_of
 SLOTS = 1 << 21
 #: A word is seen as itself and by its first bytes.
 PREFIXES = (3, 4, 5, 6)
-#: Longest stretch of words that the field is trained on at once, and steps of the training.
+#: Words of a text that training goes through in a row, beside the text's other stretches, and steps of the training.
 STRETCH, STEPS = 128, 25
 #: How much more often than elsewhere a feature must occur in toxic texts to mark a word, and how many of all
 #: features may do so by accident.
@@ -51,44 +51,50 @@ def features(words: Words) -> np.ndarray:
     return np.stack([(mixed(c) % np.uint64(SLOTS)).astype(np.int32) for c in columns]).T
 
 
-def chances(odds: np.ndarray, first: np.ndarray, together: float) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of each word to be toxic, and of each word and the next to be so both, given all words of the text.
+def messages(odds: np.ndarray, first: np.ndarray, together: float, before: np.ndarray | None = None,
+             after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """What all words before and with each word, and all words after it, say about its being toxic, as ratios.
 
-    `odds` are those of the single words; texts start at `first`. The forward and the backward pass go through all texts side by
-    side, the longest first, with the ratio of both states in place of their two numbers.
+    Chains start at `first`. Both passes go through all chains side by side, the longest first. `before` and `after` are the
+    ratios of the words next to each chain's ends, 0 where there is none.
     """
     n, lengths = len(odds), np.diff(first)
     order = np.argsort(-lengths, kind="stable")
     starts, ends = first[:-1][order], first[1:][order] - 1
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left").tolist()
     bond = np.exp(together)
     forward, backward = np.empty(n), np.ones(n)
-    ratio = np.zeros(len(lengths))
-    for step, active in enumerate(running.tolist()):
-        at = starts[:active] + step
-        if step:
-            ratio = ratio[:active]
-            ratio = odds[at] * (1 + bond * ratio) / (1 + ratio)
-        else:
-            ratio = odds[at]
+    ratio = np.zeros(len(lengths)) if before is None else before[order]
+    for step, active in enumerate(running):
+        at, ratio = starts[:active] + step, ratio[:active]
+        ratio = odds[at] * (1 + bond * ratio) / (1 + ratio)
         forward[at] = ratio
-    behind = np.ones(0)
-    for step, active in enumerate(running.tolist()):
-        at = ends[:active] - step
-        if step:
-            ahead = odds[at + 1] * behind[:active]
-            behind = (1 + bond * ahead) / (1 + ahead)
-            backward[at] = behind
-        else:
-            behind = np.ones(active)
+    ahead = np.zeros(len(lengths)) if after is None else after[order]
+    for step, active in enumerate(running):
+        at, ahead = ends[:active] - step, ahead[:active]
+        behind = (1 + bond * ahead) / (1 + ahead)
+        backward[at] = behind
+        ahead = odds[at] * behind
+    return forward, backward
+
+
+def marginals(odds: np.ndarray, first: np.ndarray, together: float, forward: np.ndarray,
+              backward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each word to be toxic, and of each word and the next of the same text to be so both."""
     both = forward * backward
-    pairs = np.zeros(n)
+    pairs = np.zeros(len(odds))
     ahead = odds[1:] * backward[1:]
-    pairs[:-1] = forward[:-1] * ahead * bond / (1 + forward[:-1] + ahead + forward[:-1] * ahead * bond)
-    pairs[first[1:][lengths > 0] - 1] = 0
+    joint = forward[:-1] * ahead * np.exp(together)
+    pairs[:-1] = joint / (1 + forward[:-1] + ahead + joint)
+    pairs[first[1:][np.diff(first) > 0] - 1] = 0
     return both / (1 + both), pairs
 
 
+def chances(odds: np.ndarray, first: np.ndarray, together: float) -> tuple[np.ndarray, np.ndarray]:
+    """`marginals` given all words of the text; `odds` are those of the single words, and texts start at `first`."""
+    return marginals(odds, first, together, *messages(odds, first, together))
+
+
 def word_odds(slots: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
     total = np.full(len(slots), bias)
     for column in slots.T:
@@ -150,11 +156,18 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     if toxic.any() and not toxic.all() and len(slots):
         label = labelled_words(slots, np.repeat(toxic, lengths)).astype(float)
         cuts = np.union1d(first, np.arange(0, len(slots), STRETCH))
+        inner = cuts[1:-1][~np.isin(cuts[1:-1], first)]
+        # Stretches of a text are joined by what the step before found on the other side of each cut.
+        before, after = np.zeros(len(cuts) - 1), np.zeros(len(cuts) - 1)
+        follows = np.searchsorted(cuts, inner)
         label_pairs = np.append(label[:-1] * label[1:], 0)
-        label_pairs[cuts[1:] - 1] = 0
+        label_pairs[first[1:][lengths > 0] - 1] = 0
         squares, bond_squares = np.full(SLOTS, 1e-3), 1e-3
         for _ in range(STEPS):
-            chance, pairs = chances(word_odds(slots, weights, bias), cuts, together)
+            odds = word_odds(slots, weights, bias)
+            forward, backward = messages(odds, cuts, together, before, after)
+            chance, pairs = marginals(odds, first, together, forward, backward)
+            before[follows], after[follows - 1] = forward[inner - 1], odds[inner] * backward[inner]
             missing = label - chance
             slope = sum(np.bincount(column, missing, minlength=SLOTS) for column in slots.T) - 1e-3 * weights
             squares += slope**2
