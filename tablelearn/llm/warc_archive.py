@@ -24,6 +24,10 @@ RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Written for every record; a library's own field names are allowed by the format.
 LENGTH_FIELD = "X-Payload-Length"
+#: Begins the names of records whose pages have no id.
+NO_NUMBER = "none"
+#: Bytes of payload that a task hands on at once.
+READ_AT_ONCE = 1 << 25
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
 
 
@@ -43,7 +47,7 @@ def put_in_place(fs: pafs.FileSystem, path: str, write) -> None:
     fs.move(part, path)
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
     """One record: a response with its payload, or a revisit that refers to the response with the same one."""
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
               ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Payload-Digest", f"sha1:{digest}"), (LENGTH_FIELD, str(size))]
@@ -115,7 +119,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         put_in_place(fs, path, fill)
         yield pd.DataFrame({"archive": [name], "records": [len(written)]})
 
-    columns = pages.select("page_id", "url", "payload", F.col("size").alias("size"), "digest",
+    name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit(f"{NO_NUMBER}-"), F.monotonically_increasing_id()))
+    columns = pages.select(name.alias("page_id"), "url", "payload", F.col("size").alias("size"), "digest",
                            F.col("refers_to").cast("string").alias("refers_to"))
     return columns.mapInPandas(write, "archive string, records long").checkpoint()
 
@@ -153,7 +158,8 @@ def sha1_base32(payload: bytes) -> str:
 
 
 def page_number(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").rpartition(":")[2]) if record_id else None
+    number = record_id.strip("<>").rpartition(":")[2] if record_id else NO_NUMBER
+    return None if number.startswith(NO_NUMBER) else int(number)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -161,9 +167,14 @@ def read_records(index: DataFrame) -> DataFrame:
 
     The payload of a response is measured and hashed as read; a revisit has none, and states those of its response.
     """
+    def frame(out: list[tuple]) -> pd.DataFrame:
+        names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+        found = pd.DataFrame(out, columns=names, dtype=object)
+        return found.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
+
     def read(batches):
         for batch in batches:
-            out = []
+            out, held = [], 0
             for archive, places in batch.groupby("archive", sort=False):
                 fs, path = opened(archive)
                 with fs.open_input_file(path) as source:
@@ -178,9 +189,11 @@ def read_records(index: DataFrame) -> DataFrame:
                                     int(fields[LENGTH_FIELD.lower()]) if revisit else len(payload),
                                     fields["warc-payload-digest"].partition(":")[2] if revisit else sha1_base32(payload),
                                     fields["warc-type"], page_number(fields.get("warc-refers-to"))))
-            found = pd.DataFrame(out, columns=["page_id", "url", "payload", "payload_bytes", "payload_digest",
-                                               "record_type", "refers_to"])
-            yield found.astype({"refers_to": "Int64"})
+                        held += len(payload)
+                        if held >= READ_AT_ONCE:
+                            yield frame(out)
+                            out, held = [], 0
+            yield frame(out)
 
     return index.mapInPandas(read, "page_id long, url string, payload binary, payload_bytes long, "
                                    "payload_digest string, record_type string, refers_to long")
@@ -191,7 +204,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None, least_bytes: int
 
     Of pages with the same payload of at least `least_bytes`, the one with the largest page_id is written in full, and
     the others refer to it. A null html is an empty payload, a null url is left out, and white space in a url is
-    percent-encoded. Page ids are taken to be unique and not null; other columns are ignored. An empty table gives
+    percent-encoded. Page ids are taken to be unique; a page without one is written in full, unless another
+    page stands for it, and read back without one. Other columns are ignored. An empty table gives
     no records. `folder` has to be shared by all machines; the default is a new one in the session's shared folder.
     """
     folder = folder or work_dir(pages.sparkSession, "warc")

@@ -108,3 +108,10 @@ def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(archive_pages(empty)).count() == 0
     assert extract_main_text(empty).count() == 0
+
+
+def test_pages_without_an_id(spark):
+    pages = [(None, "u", "same"), (5, "u", "same"), (None, "u", "other"), (None, "u", "other"), (2**60 + 1, "u", None)]
+    found = read_records(archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))).collect()
+    assert sorted((r.page_id or 0, bytes(r.payload or b""), r.refers_to or 0) for r in found) == [
+        (0, b"other", 0), (0, b"other", 0), (0, b"same", 0), (5, b"same", 0), (2**60 + 1, b"", 0)]
