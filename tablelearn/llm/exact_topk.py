@@ -26,6 +26,13 @@ def scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
+def one_per_id(vectors: pd.DataFrame) -> pd.DataFrame:
+    """Of vectors with the same id, the smallest one."""
+    if vectors.vec_id.is_unique:
+        return vectors
+    return vectors.assign(numbers=vectors.vector.map(tuple)).sort_values(["vec_id", "numbers"]).drop_duplicates("vec_id")
+
+
 def scored_parts(queries: pd.DataFrame, vectors: pd.DataFrame):
     """For some queries at a time: these queries, and their scores by vector with a mark on their own vector."""
     if len(queries) and len(vectors):
@@ -40,6 +47,7 @@ def count_scores(k: int):
     """Histogram of each query's scores inside its range, from the top down to the bin in which k are reached."""
     def count(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "bin": [], "n": []}, dtype="int64")]
+        vectors = one_per_id(vectors)
         for part, score, own in scored_parts(queries, vectors):
             low, high, step = (part[c].to_numpy()[:, None] for c in ("low", "high", "step"))
             bins = (score - low) // step
@@ -57,6 +65,7 @@ def pick_scores(k: int):
     """Vectors that reach the query's kth score; of those in one task, the first k by score and id are enough."""
     def pick(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        vectors = one_per_id(vectors)
         for part, score, own in scored_parts(queries, vectors):
             query, at = np.nonzero((score >= part.low.to_numpy()[:, None]) & ~own)
             found = pd.DataFrame({"query_id": part.query_id.to_numpy()[query],
@@ -72,7 +81,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both inputs are (vec_id, vector) with whole numbers in the vectors. A query's own id is no candidate; equal scores go
     to the smaller vec_id. Only vectors of equal length meet; null and empty vectors, null ids and nulls inside a vector
-    take no part. With fewer than k candidates all are returned. Ids are taken to be unique.
+    take no part. With fewer than k candidates all are returned. Of rows with the same id
+    and length, the smallest vector counts, and of queries with the same id the smallest one.
 
     Every score is counted in a histogram of the query's range, the range shrinks to the bin that holds the kth
     score, and so on until the kth score itself is known; only then are vectors picked. Queries and vectors meet in blocks of bounded
@@ -85,7 +95,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                           & F.forall("vector", lambda x: x.isNotNull()))
 
     vectors = usable(vectors)
-    queries = usable(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
+    queries = usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("wanted"))
 
     def extent(rows: DataFrame, column: str) -> tuple[int, float]:
         squares = F.aggregate(column, F.lit(0.0), lambda a, x: a + x.cast("double") * x)

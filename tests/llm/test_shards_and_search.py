@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.exact_topk import top_inner_products
 from tablelearn.llm.shard_shuffle import hypergeometric, shuffle_into_shards, uniform
-from tablelearn.llm.toxic_spans import chances, fit_toxicity, score_toxicity
+from tablelearn.llm.toxic_spans import chances, fit_toxicity, marginals, messages, score_toxicity
 
 
 def test_shards_are_even_gapless_and_lose_nothing(spark):
@@ -74,3 +74,21 @@ def test_toxic_words_are_learned_and_placed(spark):
     assert found[1002].toxic_spans == "2:8" and found[1000].toxic_spans == "" and found[1000].score == found[1001].score < 0.5
     unlabelled = fit_toxicity(documents, table.limit(0).select("doc_id", "toxic"))
     assert score_toxicity(odd, unlabelled).select("score").distinct().count() == 1
+
+
+def test_stretches_of_a_text_learn_from_each_other():
+    rng = np.random.default_rng(4)
+    odds, first, cuts = np.exp(rng.normal(-1, 2, 12)), np.array([0, 12]), np.array([0, 4, 8, 12])
+    before, after = np.zeros(3), np.zeros(3)
+    for _ in range(3):
+        forward, backward = messages(odds, cuts, 1.3, before, after)
+        before[1:], after[:-1] = forward[[3, 7]], (odds * backward)[[4, 8]]
+    for found, whole in zip(marginals(odds, first, 1.3, forward, backward), chances(odds, first, 1.3)):
+        assert np.allclose(found, whole)
+
+
+def test_repeated_ids_count_once(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 3]), (1, [3, 3]), (1, [4, 0]), (2, [1, 1]), (3, [0, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 9), (2, 3), (3, 2)]
