@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablelearn.llm.words import mixed
 
@@ -18,7 +19,6 @@ FACTORS = mixed(np.arange(1, ENTRIES + 1, dtype=np.uint64)).astype(np.uint32) |
 LONG_TEXT, PROMISING = 256, 14
 #: Values that are compared at once.
 VALUES_AT_ONCE = 1 << 17
-SMALLEST_ID = -(1 << 63)
 
 
 def numbered_kmers(text: str) -> np.ndarray:
@@ -80,78 +80,34 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def edited(text: str, following: str) -> str:
-    """The text with its last quarter replaced by as many characters from the start of the following text."""
-    cut = len(text) // 4
-    return text[:len(text) - cut] + following[:cut]
+def compare_with(rows: DataFrame, others: list[str], text_col: str = "text") -> DataFrame:
+    """Fingerprints of every text and of the texts in other columns of its row, and how much they are alike.
 
-
-def fingerprint_with_next(rows: DataFrame, text_col: str = "text", key_col: str = "doc_id") -> DataFrame:
-    """Fingerprints of every text and of its edited form, which ends with the start of the next text by `key_col`.
-
-    Returns `key_col`, `n_chars`, `edited_sha256`, `fingerprint`, `edited_fingerprint` (hexadecimal), `near_edited` and
-    `near_next`: how much the fingerprint is like those of the edited and of the next text. The text after the last is
-    the first. Null texts count as empty, null keys come first, and equal keys follow each other by text. A single row
-    follows itself; an empty table gives an empty result.
-
-    Rows are laid out in ranges of the key, and the first row of a range is also sent to the range before it.
+    Adds `fingerprint`, and for every other column X `X_fingerprint` (both hexadecimal) and `near_X`, from 0 to 1. Null texts
+    count as empty; no row is lost. The text columns are left out, all others stay. Columns with the new names are replaced.
+    A text that comes again soon after, as when rows are compared with the next one, is fingerprinted once.
     """
-    spark = rows.sparkSession
-    source = rows.select(F.col(key_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    kind = source.schema["key"].dataType.simpleString()
-    place = F.coalesce(F.col("key").cast("long"), F.lit(SMALLEST_ID))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = source.select(place.alias("place"))
-    cuts = np.unique(np.array(keys.select(F.percentile_approx(
-        "place", F.array(*[F.lit((i + 1) / ranges) for i in range(ranges - 1)]), 100 * ranges)
-    ).first()[0] or [], np.int64)) if ranges > 1 else np.array([], np.int64)
-
-    @F.pandas_udf("int")
-    def range_of(places: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, places.to_numpy(), side="right").astype(np.int32))
-
-    firsts = [(r["range"], r["first"]) for r in keys.groupBy(range_of("place").alias("range"))
-              .agg(F.min("place").alias("first")).orderBy("range").collect()]
-    first_places = np.array([first for _, first in firsts], np.int64)
-    before = np.array([firsts[i - 1][0] for i in range(len(firsts))], np.int32)
-
-    @F.pandas_udf("array<int>")
-    def ranges_of(places: pd.Series) -> pd.Series:
-        values = places.to_numpy()
-        own = np.searchsorted(cuts, values, side="right")
-        at = np.minimum(np.searchsorted(first_places, values), len(first_places) - 1)
-        return pd.Series([[int(r), int(before[i])] if first_places[i] == v else [int(r)]
-                          for r, i, v in zip(own, at, values)])
-
-    laid_out = (source.withColumn("place", place).select("*", F.posexplode(ranges_of("place")).alias("guest", "range"))
-                .repartitionById(max(1, ranges), "range").sortWithinPartitions("guest", "place", "text"))
-
-    def run(batches):
-        held = None
+    texts = [text_col, *others]
+    new = ["fingerprint", *(name for other in others for name in (f"{other}_fingerprint", f"near_{other}"))]
+    kept = [c for c in rows.columns if c not in (*texts, *new)]
+
+    def compare(batches):
+        known = lru_cache(len(texts) + 1)(fingerprint)
         for batch in batches:
-            out = []
-            for key, text, guest in zip(batch.key, batch.text, batch.guest):
-                if held is None and guest:
-                    continue
-                if held is None:
-                    held = (key, text, fingerprint(text))
-                    continue
-                own = fingerprint(text)
-                out.append(compared(*held, text, own))
-                held = None if guest else (key, text, own)
-            if out:
-                yield pd.DataFrame(out, columns=["key", "n_chars", "edited_sha256", "fingerprint",
-                                                 "edited_fingerprint", "near_edited", "near_next"])
-
-    result = laid_out.select("key", "text", "guest").mapInPandas(
-        run, f"key {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double")
-    return result.withColumnRenamed("key", key_col)
-
-
-def compared(key, text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> tuple:
-    changed = edited(text, following)
-    of_changed = own if changed == text else fingerprint(changed)
-    return (key, len(text), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
-            own.astype(">u4").tobytes().hex(), of_changed.astype(">u4").tobytes().hex(),
-            likeness(own, of_changed), likeness(own, next_own))
+            found = []
+            for own, *rest in zip(*(batch[f"text{i}"] for i in range(len(texts)))):
+                own = known(own)
+                row = [shown(own)]
+                for other in map(known, rest):
+                    row += [shown(other), likeness(own, other)]
+                found.append(row)
+            yield pd.concat([batch[["row"]], pd.DataFrame(found, columns=new, index=batch.index)], axis=1)
+
+    source = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+                         *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(f"text{i}") for i, c in enumerate(texts)])
+    schema = StructType([source.schema["row"], *(StructField(n, DoubleType() if n.startswith("near_") else StringType()) for n in new)])
+    return source.mapInPandas(compare, schema).select("row.*", *[f"`{n}`" for n in new])
+
+
+def shown(entries: np.ndarray) -> str:
+    return entries.astype(">u4").tobytes().hex()

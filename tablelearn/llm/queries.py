@@ -9,7 +9,6 @@ from tablelearn.llm.exact_topk import top_inner_products
 from tablelearn.llm.html_text import extract_main_text
 from tablelearn.llm.language_id import fit_languages, identify_languages
 from tablelearn.llm.ngram_join import similar_groups
-from tablelearn.llm.order_minhash import fingerprint_with_next
 from tablelearn.llm.secret_scan import scan_secrets
 from tablelearn.llm.sentencepiece_codec import encode_texts
 from tablelearn.llm.sequence_packing import pack_pieces, token_pieces
@@ -64,23 +63,13 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def packed_documents(documents: DataFrame) -> DataFrame:
-    """Tokenizes documents and packs them into sequences of 4096 tokens."""
-    pieces = token_pieces(documents, capacity=4096).select(
+def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sequence and place of every piece of every document, packed into sequences of 4096 tokens."""
+    pieces = token_pieces(table(spark, sf_dir, "documents"), capacity=4096).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(pieces, capacity=4096)
 
 
-def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sequence and place of every piece of every document."""
-    return packed_documents(table(spark, sf_dir, "documents"))
-
-
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to an edited form and to the next document."""
-    return fingerprint_with_next(table(spark, sf_dir, "documents"))
-
-
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return similar_groups(table(spark, sf_dir, "documents"), percent=80, n=5)

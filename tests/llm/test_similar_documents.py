@@ -6,7 +6,7 @@ import random
 from corpus_pipeline import drop_near_copies
 from tablelearn.llm.components import connected_components
 from tablelearn.llm.ngram_join import similar_groups
-from tablelearn.llm.order_minhash import ENTRIES, edited, fingerprint, fingerprint_with_next, likeness
+from tablelearn.llm.order_minhash import ENTRIES, compare_with, fingerprint, likeness
 
 
 def sets_of(text):
@@ -52,22 +52,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 120)}
 
 
-def test_fingerprints_of_each_text_and_the_next(spark):
+def test_comparison_with_other_columns(spark):
     rng = random.Random(2)
-    texts = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(rng.randint(0, 300))) for _ in range(40)]
-    texts[3:6] = [None, "", "abc"]
-    texts[9] = texts[8]
-    rows = spark.createDataFrame([(i * 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = {r.doc_id: r for r in fingerprint_with_next(rows).collect()}
-    assert len(found) == len(texts)
-    for i, text in enumerate(texts):
-        own, following = text or "", texts[(i + 1) % len(texts)] or ""
-        changed = edited(own, following)
-        assert found[i * 7].n_chars == len(own)
-        assert found[i * 7].near_edited == likeness(fingerprint(own), fingerprint(changed))
-        assert found[i * 7].near_next == likeness(fingerprint(own), fingerprint(following))
-    assert fingerprint_with_next(rows.limit(0)).count() == 0
-    assert fingerprint_with_next(rows.limit(1)).count() == 1
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(0, 900))) for _ in range(30)] + [None, "", "abc"]
+    rows = [(i, a, b, "old") for i, (a, b) in enumerate(zip(texts, [*texts[1:], None]))]
+    rows += [rows[0], (None, "same", "same", "old")]
+    table = spark.createDataFrame(rows, "key long, text string, after string, near_after string")
+    found = compare_with(table, ["after"])
+    assert found.columns == ["key", "fingerprint", "after_fingerprint", "near_after"]
+    expected = [(str(i), fingerprint(a or ""), fingerprint(b or "")) for i, a, b, _ in rows]
+    expected = [(i, a.astype(">u4").tobytes().hex(), b.astype(">u4").tobytes().hex(), (a == b).mean()) for i, a, b in expected]
+    assert sorted((str(r.key), *r[1:]) for r in found.collect()) == sorted(expected)
+    assert compare_with(table.limit(0), ["after"]).count() == 0
 
 
 def test_moved_halves_lower_the_likeness():
