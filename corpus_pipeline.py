@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.ngram_join import similar_groups
-from tablelearn.llm.queries import packed_documents, table, toxicity_model
+from tablelearn.llm.queries import table, toxicity_model
 from tablelearn.llm.secret_scan import blank_secrets
+from tablelearn.llm.sequence_packing import pack_pieces, token_pieces
 from tablelearn.llm.storage import stored
 from tablelearn.llm.toxic_spans import score_toxicity
 from tablelearn.session import work_dir
@@ -45,8 +46,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into sequences of 4096 tokens."""
-    return packed_documents(docs)
+    """Packs the documents into sequences of 4096 tokens.
+
+    Returns the pieces with their `ids` (little-endian unsigned 32-bit numbers); those of a sequence, joined by offset, are
+    ready for training. Null and empty texts are a piece with the end id alone.
+    """
+    return pack_pieces(token_pieces(docs, capacity=4096), capacity=4096)
 
 
 STAGES = [("toxicity", drop_toxic), ("near copies", drop_near_copies), ("secrets", remove_secrets), ("packing", pack)]
