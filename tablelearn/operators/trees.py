@@ -1,26 +1,33 @@
 """Exact decision trees and forests, grown level by level.
 
-A split may lie at any value that occurs. One job per level counts the classes at every value of every feature in all open
-nodes of all trees, sums the counts in the order of the values, and so finds the best split of every node at once. Only
-the splits reach the driver: their number depends on the depth and the number of trees, not on the rows.
+A split may lie at any value that occurs. The rows are sorted once by the values of every feature. For each level, tasks
+then walk through their ranges of values, keep the class counts of all open nodes of all trees up to date, and note the
+best split of every node. The driver gets the counts and the best splits of each range; neither grows with the rows in it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.random import hash_uniform
+from tablelearn.operators.sums import sum_over_rows
+from tablelearn.operators.vectors import batch_matrix
+from tablelearn.session import ensure_checkpoint_dir
 
 #: Gains that differ by less count as equal.
 TIE = 1e-12
-#: Rows whose values are summed up in one task, and most such ranges of a feature.
-RANGE_ROWS, MOST_RANGES = 1 << 16, 1000
+#: Values that a task walks through, and most such ranges; with more rows, ranges are longer.
+RANGE_ROWS, MOST_RANGES = 1 << 16, 400
+#: Rows that are placed in all trees at once.
+ROWS_AT_ONCE = 4096
 
 
 @dataclass
@@ -48,12 +55,6 @@ class Trees:
         return self.counts.argmax(axis=2)[np.arange(len(self.feature)), self.leaves(x)]
 
 
-def entropy(counts: list[Column], total: Column) -> Column:
-    """Base-2 entropy of the classes, times the number of rows."""
-    terms = [F.when(c > 0, c * F.log2(total / c)).otherwise(0.0) for c in counts]
-    return sum(terms[1:], terms[0])
-
-
 def poisson_weights(key: str, trees: int, seed: int) -> Column:
     """How often each tree's sample holds the row: draws with replacement, as many as there are rows on average.
 
@@ -61,102 +62,193 @@ def poisson_weights(key: str, trees: int, seed: int) -> Column:
     """
     below = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)]).tolist()
 
-    def weight(tree: Column) -> Column:
-        u = hash_uniform(key, tree, seed=seed)
-        return sum([(u >= b).cast("int") for b in below[1:]], (u >= below[0]).cast("int"))
+    def weight(u: Column) -> Column:
+        return sum([(u >= b).cast("int") for b in below[1:]], (u >= below[0]).cast("int")).cast("byte")
+
+    draws = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: hash_uniform(key, tree, seed=seed))
+    return F.transform(draws, weight)
+
 
-    return F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), weight)
+def entropy(counts: np.ndarray) -> np.ndarray:
+    """Base-2 entropy of the classes (last axis), times the number of rows."""
+    total = counts.sum(axis=-1, keepdims=True)
+    return (counts * np.log2(np.maximum(total, 1) / np.maximum(counts, 1))).sum(axis=-1)
 
 
-def value_ranges(rows: DataFrame, features: list[str]) -> Column:
-    """For each feature, the number of the range that its value lies in; ranges hold similar numbers of rows."""
-    n = rows.count()
-    ranges = min(MOST_RANGES, -(-n // RANGE_ROWS))
-    if ranges < 2:
-        return F.array(*[F.lit(0) for _ in features])
-    shares = [i / ranges for i in range(1, ranges)]
-    edges = rows.approxQuantile(features, shares, 0.1 / ranges)
-    return F.array(*[F.size(F.filter(F.lit(sorted(set(e))), lambda edge, v=F.col(f): edge < v)) for f, e in zip(features, edges)])
+class BestSplits:
+    """Best split so far of every node: its gain (below zero: none), value and class counts on the left.
 
+    Values have to come in rising order. Of equal gains the lowest value wins.
+    """
+
+    def __init__(self, totals: np.ndarray):
+        self.totals, self.whole, self.n = totals, entropy(totals), totals.sum(axis=1)
+        self.gain, self.value = np.full(len(totals), -1.0), np.zeros(len(totals))
+        self.left = np.zeros_like(totals)
+
+    def offer(self, node: np.ndarray, value: np.ndarray, left: np.ndarray) -> None:
+        """Splits of some nodes (sorted, each with rising values); those with nothing on one side are passed over."""
+        n_left = left.sum(axis=1)
+        real = np.flatnonzero((n_left > 0) & (n_left < self.n[node]))
+        if not len(real):
+            return
+        node, value, left = node[real], value[real], left[real]
+        gain = np.maximum((self.whole[node] - entropy(left) - entropy(self.totals[node] - left)) / self.n[node], 0)
+        starts = np.flatnonzero(np.diff(node, prepend=-1))
+        top = np.repeat(np.maximum.reduceat(gain, starts), np.diff(starts, append=len(node)))
+        good = np.flatnonzero((gain >= top - TIE) & (top > self.gain[node] + TIE))
+        good = good[np.diff(node[good], prepend=-1) > 0]
+        self.gain[node[good]], self.value[node[good]], self.left[node[good]] = top[good], value[good], left[good]
+
+
+def sorted_values(base: DataFrame, n_values: int) -> DataFrame:
+    """The rows once per feature (feature, value), sorted by both over all partitions, in the shared checkpoint folder."""
+    ensure_checkpoint_dir(base.sparkSession)
+    ranges = max(1, min(MOST_RANGES, -(-n_values // RANGE_ROWS)))
+    return (base.select("x", "class", "weights", F.posexplode("x").alias("feature", "value"))
+            .repartitionByRange(ranges, "feature", "value").sortWithinPartitions("feature", "value").checkpoint())
 
-def best_splits(counts: DataFrame, classes: int) -> DataFrame:
-    """Best split of every node from its class counts (c0, c1, ...) by tree, node, feature, range and value.
 
-    The best gain wins; of equal gains the first feature, then the lowest value. A value with nothing above it splits nothing.
+@dataclass
+class Level:
+    """The open nodes of one level of all trees, numbered tree by tree; `is_open` has an entry for each of them."""
+    model: Trees
+    first: int
+    is_open: np.ndarray
+
+    def placed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """For rows of one feature at a time: feature, values, and the node, row, class and weight of all that are in open nodes.
+
+        These are sorted by node, then by row.
+        """
+        width = len(self.is_open) // len(self.model.feature)
+        for batch in batches:
+            features = batch.column(3).to_numpy()
+            edges = np.flatnonzero(np.diff(features)) + 1
+            for start, end in zip([0, *edges], [*edges, batch.num_rows]):
+                for at in range(start, end, ROWS_AT_ONCE):
+                    part = batch.slice(at, min(end - at, ROWS_AT_ONCE))
+                    weights = part.column(2).flatten().to_numpy().reshape(part.num_rows, -1)
+                    reached = self.model.leaves(batch_matrix(part, "x", part.column(0).value_lengths()[0].as_py()))
+                    here = np.where(reached >= self.first, reached - self.first, 0) + np.arange(weights.shape[1]) * width
+                    row, tree = np.nonzero((weights > 0) & (reached >= self.first) & self.is_open[here])
+                    node = here[row, tree]
+                    order = np.argsort(node.astype(np.uint16) if len(self.is_open) < 1 << 16 else node, kind="stable")
+                    row, tree = row[order], tree[order]
+                    yield (int(features[start]), part.column(4).to_numpy(), node[order], row, part.column(1).to_numpy()[row],
+                           weights[row, tree].astype(np.int64))
+
+
+def count_classes(node: np.ndarray, of: np.ndarray, weight: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(node * shape[1] + of, weight, shape[0] * shape[1]).astype(np.int64).reshape(shape)
+
+
+def range_counts(level: Level, classes: int) -> Callable:
+    """Task that counts the classes of every open node in each feature's part of a range."""
+    shape = len(level.is_open), classes
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for feature, _, node, _, of, weight in level.placed(batches):
+            found[feature] = found.get(feature, 0) + count_classes(node, of, weight, shape)
+        for feature, counts in found.items():
+            yield pa.RecordBatch.from_pydict({"feature": pa.array([feature], pa.int32()), "counts": [counts.tobytes()],
+                                              "range": pa.array([TaskContext.get().partitionId()], pa.int32())})
+
+    return run
+
+
+def range_splits(level: Level, before: dict[tuple[int, int], np.ndarray], totals: np.ndarray) -> Callable:
+    """Task that finds the best split of every open node in each feature's part of a range.
+
+    `before` has the class counts of all lower values by feature and range, `totals` those of all values.
     """
-    names = [f"c{i}" for i in range(classes)]
-    whole = ["tree", "node", "feature"]
-    in_range = Window.partitionBy(*whole, "range").orderBy("value")
-    ranges = Window.partitionBy(*whole).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = counts.groupBy(*whole, "range").agg(*[F.sum(c).alias(c) for c in names])
-    before = totals.select(*whole, "range", *[F.coalesce(F.sum(c).over(ranges), F.lit(0)).alias(f"before_{c}") for c in names],
-                           *[F.sum(c).over(Window.partitionBy(*whole)).alias(f"all_{c}") for c in names])
-    left = [F.sum(c).over(in_range) + F.col(f"before_{c}") for c in names]
-    summed = counts.join(before, [*whole, "range"]).select(
-        *whole, "range", "value", *[c.alias(f"left_{n}") for c, n in zip(left, names)], *[f"all_{c}" for c in names])
-    lefts, alls = [F.col(f"left_{c}") for c in names], [F.col(f"all_{c}") for c in names]
-    n_left, n = sum(lefts[1:], lefts[0]), sum(alls[1:], alls[0])
-    rest = entropy(lefts, n_left) + entropy([a - b for a, b in zip(alls, lefts)], n - n_left)
-    gains = summed.where(n_left < n).withColumn("gain", (entropy(alls, n) - rest) / n)
-    # Of a range, only values that beat all lower ones can win.
-    so_far = F.max("gain").over(in_range.rowsBetween(Window.unboundedPreceding, -1))
-    top = F.max("gain").over(in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rising = gains.select("*", so_far.alias("so_far"), top.alias("top")).where(
-        (F.col("gain") >= F.col("top") - TIE) & (F.col("so_far").isNull() | (F.col("gain") > F.col("so_far"))))
-    split = F.struct("feature", "value", "gain", F.array(*lefts).alias("left"), F.array(*alls).alias("all"))
-    found = rising.groupBy("tree", "node").agg(F.collect_list(split).alias("splits"), F.max("gain").alias("best"))
-    return found.select("tree", "node", F.array_min(
-        F.filter("splits", lambda s: s["gain"] >= F.col("best") - TIE)).alias("split")).select("tree", "node", "split.*")
-
-
-def open_nodes(model: Trees, several: np.ndarray):
-    """Function of a row's values: the node it has reached in each tree, or 0 where that isn't one of `several` classes."""
-    @F.pandas_udf("array<int>")
-    def nodes(x: pd.Series) -> pd.Series:
-        reached = model.leaves(np.stack(x.to_numpy()))
-        return pd.Series(list(np.where(several[np.arange(len(several)), reached], reached, 0).astype(np.int32)))
-
-    return nodes
+    every = np.arange(len(totals))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId()
+        found: dict[int, tuple[BestSplits, np.ndarray]] = {}
+        last = None
+        for feature, values, node, row, of, weight in level.placed(batches):
+            if feature not in found:
+                if last is not None:
+                    best.offer(every, np.full(len(every), last), seen)
+                best, seen, last = BestSplits(totals), before[feature, place].copy(), values[0]
+                found[feature] = best
+            value = values[row]
+            # Rows with a batch's last value may go on in the next one, so it is offered as soon as a greater value follows.
+            if values[-1] != last:
+                ended = np.setdiff1d(every, node[value == last])
+                best.offer(ended, np.full(len(ended), last), seen[ended])
+            last = values[-1]
+            if len(node):
+                own = np.zeros((len(node), totals.shape[1]), np.int64)
+                own[np.arange(len(node)), of] = weight
+                upto = np.cumsum(own, axis=0)
+                starts = np.flatnonzero(np.diff(node, prepend=-1))
+                lower = np.repeat((upto - own)[starts], np.diff(starts, append=len(node)), axis=0)
+                ends = np.append((node[1:] != node[:-1]) | (value[1:] != value[:-1]), True) & (value != last)
+                best.offer(node[ends], value[ends], (upto - lower + seen[node])[ends])
+                seen += count_classes(node, of, weight, totals.shape)
+        if last is not None:
+            best.offer(every, np.full(len(every), last), seen)
+        for feature, best in found.items():
+            yield pa.RecordBatch.from_pydict({
+                "feature": pa.array([feature], pa.int32()), "range": pa.array([place], pa.int32()), "gain": [best.gain.tobytes()],
+                "value": [best.value.tobytes()], "left": [best.left.tobytes()]})
+
+    return run
 
 
 def fit_trees(rows: DataFrame, features: list[str], label: str, depth: int, weights: Column | None = None,
               trees: int = 1) -> Trees:
     """Trees that choose their splits by the gain in base-2 entropy.
 
-    A node is split on `feature <= value` against `feature > value` at any value that occurs in it, also without a gain. It
-    stays a leaf if it has one class, if all its rows are equal, or at `depth`. `weights` has for each tree how often the
-    row counts (once if it isn't given). Rows with a null in a feature or the label are left out.
-
-    `rows` is read once per level and should be stored or cheap to read.
+    A node is split on `feature <= value` against `feature > value` at any value that occurs in it, also without a gain. The
+    best gain wins; of equal gains the first feature, then the lowest value. A node stays a leaf if it has one class, if all
+    its rows are equal, or at `depth`. `weights` has for each tree how often the row counts (once if it isn't given). Rows
+    with a null in a feature or the label are left out.
     """
     rows = rows.where(F.forall(F.array(*[F.col(c).isNotNull() for c in (*features, label)]), lambda known: known))
-    classes = sorted(r[0] for r in rows.select(label).distinct().collect())
+    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    classes = sorted(sizes)
     shape = trees, 2 ** (depth + 1)
     model = Trees(classes, np.full(shape, -1), np.zeros(shape), np.zeros((*shape, max(1, len(classes))), np.int64))
     if not classes:
         return model
     place = F.array_position(F.lit(classes), F.col(label)).cast("int") - 1
-    base = rows.select(F.array(*[F.col(f).cast("double") for f in features]).alias("x"), place.alias("class"),
-                       value_ranges(rows, features).alias("ranges"),
+    # Adding zero makes -0.0 and 0.0 the same value.
+    base = rows.select(F.array(*[F.col(f).cast("double") + F.lit(0.0) for f in features]).alias("x"), place.alias("class"),
                        (F.array(F.lit(1)) if weights is None else weights).alias("weights"))
-    for tree, of, n in (base.select("class", F.posexplode("weights").alias("tree", "n")).groupBy("tree", "class")
-                        .agg(F.sum("n")).collect()):
-        model.counts[tree, 1, of] = n
-    for level in range(depth):
-        several = (model.counts > 0).sum(axis=2) > 1
-        several[:, :2 ** level] = False
-        if not several.any():
+    values = sorted_values(base, sum(sizes.values()) * len(features))
+
+    def root(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros((len(classes), trees))
+        np.add.at(counts, batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(-1, trees))
+        return counts.T.ravel()
+
+    once = values.where("feature = 0").select("class", "weights")
+    model.counts[:, 1] = sum_over_rows(once, root, trees * len(classes)).reshape(trees, -1)
+    for depth_now in range(depth):
+        first = 2 ** depth_now
+        totals = model.counts[:, first:2 * first].reshape(-1, len(classes))
+        level = Level(model, first, (totals > 0).sum(axis=1) > 1)
+        if not level.is_open.any():
             break
-        nodes = open_nodes(model, several)("x").alias("nodes")
-        placed = (base.select("x", "class", "ranges", F.posexplode(F.arrays_zip("weights", nodes)).alias("tree", "own"))
-                  .where("own.weights > 0 and own.nodes > 0"))
-        values = placed.select("tree", F.col("own.nodes").alias("node"), "class", F.col("own.weights").alias("n"), "ranges",
-                               F.posexplode("x").alias("feature", "value"))
-        of_value = F.element_at("ranges", F.col("feature") + 1).alias("range")
-        counts = values.groupBy("tree", "node", "feature", of_value, "value").agg(
-            *[F.sum(F.when(F.col("class") == i, F.col("n")).otherwise(0)).alias(f"c{i}") for i in range(len(classes))])
-        for r in best_splits(counts, len(classes)).collect():
-            model.feature[r.tree, r.node], model.threshold[r.tree, r.node] = r.feature, r.value
-            model.counts[r.tree, 2 * r.node] = r.left
-            model.counts[r.tree, 2 * r.node + 1] = np.subtract(r["all"], r.left)
+        totals = np.where(level.is_open[:, None], totals, 0)
+        before, sums = {}, {}
+        for r in sorted(values.mapInArrow(range_counts(level, len(classes)), "feature int, counts binary, range int").collect(),
+                        key=lambda r: (r.feature, r.range)):
+            before[r.feature, r.range] = sums.get(r.feature, np.zeros_like(totals))
+            sums[r.feature] = before[r.feature, r.range] + np.frombuffer(r.counts, np.int64).reshape(totals.shape)
+        found = sorted(values.mapInArrow(range_splits(level, before, totals),
+                                         "feature int, range int, gain binary, value binary, left binary").collect(),
+                       key=lambda r: (r.feature, r.range))
+        gains = np.stack([np.frombuffer(r.gain) for r in found])
+        chosen = (gains >= gains.max(axis=0) - TIE).argmax(axis=0)
+        for i in np.flatnonzero(gains.max(axis=0) >= 0):
+            tree, node, r = i // first, first + i % first, found[chosen[i]]
+            left = np.frombuffer(r.left, np.int64).reshape(totals.shape)[i]
+            model.feature[tree, node], model.threshold[tree, node] = r.feature, np.frombuffer(r.value)[i]
+            model.counts[tree, 2 * node], model.counts[tree, 2 * node + 1] = left, totals[i] - left
     return model

@@ -84,3 +84,24 @@ def test_samples_draw_each_row_once_on_average(spark):
     counts = np.stack(drawn.to_numpy())
     assert np.allclose(counts.mean(axis=0), 1, atol=0.06) and np.allclose((counts == 0).mean(axis=0), math.exp(-1), atol=0.03)
     assert abs(np.corrcoef(counts.T)[0, 1]) < 0.06
+
+
+def test_values_may_go_on_in_later_batches(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([np.repeat([1.0, 2.0, 3.0], 40), rng.integers(0, 5, 120)])
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"]).assign(y=rng.integers(0, 3, 120))).cache()
+    whole = trees.fit_trees(df, ["a", "b"], "y", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        parts = trees.fit_trees(df, ["a", "b"], "y", 3)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert (whole.feature == parts.feature).all() and (whole.threshold == parts.threshold).all()
+    assert (whole.counts == parts.counts).all() and (whole.feature[0, 1:4] >= 0).all()
+
+
+def test_of_equal_gains_the_lowest_value_wins():
+    best = trees.BestSplits(np.array([[2, 2], [4, 0]]))
+    best.offer(np.array([0, 0, 0]), np.array([1.0, 2.0, 3.0]), np.array([[1, 0], [1, 1], [1, 2]]))
+    best.offer(np.array([0]), np.array([4.0]), np.array([[2, 2]]))
+    assert best.value[0] == 1 and best.left[0].tolist() == [1, 0] and best.gain[1] < 0
