@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.sums import sum_over_rows
-from tablelearn.operators.vectors import batch_matrix
+from tablelearn.operators.vectors import batch_matrix, slices
 
 PASSES = 300
 #: Rows whose distances to the centres, or to as many other rows, are held at once.
@@ -88,6 +89,16 @@ def fit_many(rows: DataFrame, key: str, vector: str, length: int, ks: list[int],
     return {k: min((f for f in fits if f.wanted == k), key=lambda f: (-len(f.centres), f.inertia)) for k in ks}
 
 
+def assign(rows: DataFrame, key: str, vector: str, length: int, fit: Fit) -> DataFrame:
+    """Nearest centre of every row (the first of equally near ones) as `cluster`, and the squared distance to it as `dist2`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, length * len(fit.centres)):
+            place, apart = nearest(batch_matrix(batch, vector, length), fit.centres)
+            yield pa.RecordBatch.from_pydict({key: batch.column(0), "cluster": pa.array(place, pa.int32()), "dist2": apart})
+
+    return rows.select(key, vector).mapInArrow(run, f"{key} {rows.schema[key].dataType.simpleString()}, cluster int, dist2 double")
+
+
 def mean_silhouettes(rows: DataFrame, key: str, vector: str, length: int, fits: dict[int, Fit]) -> dict[int, float]:
     """Mean silhouette of the rows for every fit; distances of zero inside the own cluster are left out.
 
