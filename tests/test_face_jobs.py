@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tablelearn.operators import clusters, kmeans
+from tablelearn.operators import clusters, kmeans, vectors
 from tablelearn.plans import faces
 
 
@@ -145,3 +146,21 @@ def test_silhouette_equals_all_pairs(spark, small, monkeypatch, block):
         else:
             assert pd.isna(r.a) and pd.isna(r.s)
     assert len(found) == len(persons) and found.a.isna().sum() == 3
+
+
+def test_large_batches_are_taken_in_slices():
+    batch = pa.RecordBatch.from_pydict({"v": pa.array(np.zeros((3000, 4)).tolist())})
+    assert [b.num_rows for b in vectors.slices([batch], 2048)] == [1024, 1024, 952]
+
+
+def test_starts_of_k_means_share_their_passes(spark, small, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.random((600, 10)))], "face_id long, z array<double>")
+    spark.sparkContext.setJobGroup("k-means", "")
+    try:
+        found = faces.clustered(rows, f"{tmp_path}/latents", 8).toPandas()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("k-means"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.cluster.nunique() == 8 and len(found) == 600
+    assert jobs < 5 * 60
