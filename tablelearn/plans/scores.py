@@ -34,7 +34,8 @@ def _per_label_scores(df: DataFrame, labels: DataFrame | None = None) -> DataFra
     """One row per input row and label of its task: the label's probability and whether
     it is the true class."""
     labels = _labels(df) if labels is None else labels
-    joined = df.join(labels, "task")
+    # A few rows per task: without the hint, all rows of a task could be sorted in one place.
+    joined = df.join(F.broadcast(labels), "task")
     return joined.select(*GROUP, "label", F.element_at("proba", F.col("pos") + 1).alias("score"),
                          (F.col("y_true") == F.col("label")).alias("positive"))
 
@@ -76,7 +77,7 @@ def cross_entropy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean -ln(p_true + 1e-9) per task, model and split."""
     df = class_scores(spark, data_dir)
     labels = _labels(df).select("task", F.col("label").alias("y_true"), "pos")
-    joined = df.join(labels, ["task", "y_true"])
+    joined = df.join(F.broadcast(labels), ["task", "y_true"])
     p_true = F.element_at("proba", F.col("pos") + 1)
     return joined.groupBy(*GROUP).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                                       F.avg(-F.log(p_true + F.lit(1e-9))).alias("cross_entropy"))
@@ -86,7 +87,7 @@ def _curves(df: DataFrame, labels: DataFrame | None = None):
     """Distinct-score curve table with P and N per curve."""
     per = mx.curve_counts(_per_label_scores(df, labels), CURVE, "score", "positive")
     totals = per.groupBy(*CURVE).agg(F.sum("own_pos").alias("P"), F.sum("own_neg").alias("N"))
-    return per.join(totals, CURVE)
+    return per.join(F.broadcast(totals), CURVE)
 
 
 def roc_points(df: DataFrame) -> DataFrame:
