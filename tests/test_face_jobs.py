@@ -164,3 +164,12 @@ def test_starts_of_k_means_share_their_passes(spark, small, tmp_path):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert found.cluster.nunique() == 8 and len(found) == 600
     assert jobs < 5 * 60
+
+
+def test_distances_of_near_and_equal_rows_keep_their_digits():
+    rng = np.random.default_rng(7)
+    x = rng.random((300, 40))
+    y = np.concatenate([x, x[:50] + 1e-9, rng.random((20, 40))])
+    plain = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
+    found = clusters.distances(x, y)
+    assert np.allclose(found, plain, rtol=1e-9, atol=0) and ((found == 0) == (plain == 0)).all()
