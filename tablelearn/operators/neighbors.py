@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 
 QUERIES_PER_BLOCK = 4000
 DONORS_PER_BLOCK = 20000
+#: Queries whose distances to a block of donors a task holds at once.
+QUERIES_AT_ONCE = 64
 
 
 def knn_topk(queries: DataFrame, donors: DataFrame, qkey: str, features: list[str], k: int,
@@ -69,12 +71,12 @@ def knn_topk(queries: DataFrame, donors: DataFrame, qkey: str, features: list[st
         xk = ddf["_xk"].to_numpy() if exclude_same_key else None
         qk = qdf["_qk"].to_numpy()
         picks_q, picks_d, picks_dist = [], [], []
-        for start in range(0, len(qx), 512):
-            block = qx[start:start + 512]
+        for start in range(0, len(qx), QUERIES_AT_ONCE):
+            block = qx[start:start + QUERIES_AT_ONCE]
             d2 = (block * block).sum(axis=1)[:, None] + dn[None, :] - 2.0 * block @ dx.T
             np.maximum(d2, 0.0, out=d2)
             if xk is not None:
-                d2[qk[start:start + 512][:, None] == xk[None, :]] = np.inf
+                d2[qk[start:start + QUERIES_AT_ONCE][:, None] == xk[None, :]] = np.inf
             kk = min(k, d2.shape[1])
             kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
             for i in range(len(block)):
