@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tablelearn.operators import clusters, kmeans, vectors
 from tablelearn.plans import faces
@@ -173,3 +174,15 @@ def test_distances_of_near_and_equal_rows_keep_their_digits():
     plain = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
     found = clusters.distances(x, y)
     assert np.allclose(found, plain, rtol=1e-9, atol=0) and ((found == 0) == (plain == 0)).all()
+
+
+def test_tasks_get_the_leading_components_only(monkeypatch):
+    """300 components of 300 pixels take 720 kB, those that are used 24 kB."""
+    sizes = []
+    monkeypatch.setattr(vectors, "map_vectors", lambda df, col, dim, fn, *rest: sizes.append(len(CloudPickleSerializer().dumps(fn))))
+    flat = np.ones(300)
+    pca = faces.FacePca(400, flat, flat, flat, flat, np.eye(300), 300.0)
+    faces._project_all(None, pca, 10)
+    monkeypatch.setattr(faces, "face_pca", lambda spark, data_dir: (None, pca))
+    faces.face_pca_reconstruct(None, "")
+    assert len(sizes) == 2 and max(sizes) < 60_000
