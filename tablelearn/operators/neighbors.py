@@ -1,10 +1,11 @@
 """Exact k-nearest neighbours by a blocked join, and kNN imputation.
 
 Queries and donors are hashed into blocks; every (query block, donor block) cell is
-one cogrouped task that computes its distances with NumPy and emits only each
-query's k best donors in that cell. A final window per query (at most k x blocks
-rows) keeps the overall k best. Memory per task is bounded by the block sizes; the
-work stays quadratic, as exact kNN in many dimensions is, but no pair is ever
+one cogrouped task that finds its distances with NumPy and emits only each
+query's k best donors in that cell. Donors that lie together share a box, and a query
+passes over all boxes that are farther away than k donors it has met. A final window per
+query (at most k x blocks rows) keeps the overall k best. Memory per task is bounded by the
+block sizes. Every query block still meets every donor block, but no pair is ever
 materialised as a row.
 """
 
@@ -19,9 +20,75 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUERIES_PER_BLOCK = 4000
-DONORS_PER_BLOCK = 20000
-#: Queries whose distances to a block of donors a task holds at once.
-QUERIES_AT_ONCE = 64
+DONORS_PER_BLOCK = 100000
+#: Most donors in a box, and queries whose distances to them a task holds at once.
+BOX, QUERIES_AT_ONCE = 256, 4096
+#: Pairs that a task collects before it drops all but the nearest.
+MOST_PAIRS = 1 << 20
+
+
+def boxes(x: np.ndarray) -> list[np.ndarray]:
+    """The places of all rows, in groups of rows that lie together: halves of halves, cut where the rows spread most."""
+    parts, small = [np.arange(len(x))], []
+    while parts:
+        at = parts.pop()
+        if len(at) <= BOX:
+            small.append(at)
+            continue
+        # A few rows show where to cut; every row goes into one half.
+        spread = np.subtract(*np.percentile(x[at[::len(at) // BOX]], [90, 10], axis=0))
+        at = at[np.argpartition(x[at, spread.argmax()], len(at) // 2)]
+        parts += [at[:len(at) // 2], at[len(at) // 2:]]
+    return small
+
+
+def nearest_donors(qx: np.ndarray, dx: np.ndarray, k: int, place: np.ndarray, groups: list[np.ndarray],
+                   barred: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, donor and squared distance of each query's `k` nearest donors; of equally near ones, those with the lowest `place`.
+
+    `groups` are the `boxes` of the donors. With `barred`, a query passes over donors whose entry equals its own.
+    """
+    qn, dn = (qx * qx).sum(axis=1), (dx * dx).sum(axis=1)
+    # Products of rows lose some digits, so they only choose the pairs whose distances are then taken from the differences.
+    slack = 1e-12 * (qn + dn.max())
+
+    def about(some: np.ndarray, at: np.ndarray) -> np.ndarray:
+        squares = qn[some, None] + dn[at] - 2.0 * qx[some] @ dx[at].T
+        if barred is not None:
+            squares[barred[0][some, None] == barred[1][at]] = np.inf
+        return squares
+
+    gaps = np.empty((len(groups), len(qx)))
+    for gap, at in zip(gaps, groups):
+        low, high = dx[at].min(axis=0), dx[at].max(axis=0)
+        gap[:] = (np.maximum(np.maximum(low - qx, qx - high), 0) ** 2).sum(axis=1)
+    limit, home = np.full(len(qx), np.inf), gaps.argmin(axis=0)
+    for i, at in enumerate(groups):
+        some = np.flatnonzero(home == i)
+        if len(some) and len(at) >= k:
+            limit[some] = np.partition(about(some, at), k - 1, axis=1)[:, k - 1] + 2 * slack[some]
+
+    def best(pairs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        query, donor, apart = (np.concatenate(c) for c in zip(*pairs))
+        order = np.lexsort([place[donor], apart, query])
+        query, donor, apart = query[order], donor[order], apart[order]
+        starts = np.flatnonzero(np.diff(query, prepend=-1))
+        rank = np.arange(len(query)) - np.repeat(starts, np.diff(starts, append=len(query)))
+        last = rank == k - 1
+        limit[query[last]] = np.minimum(limit[query[last]], apart[last] + 2 * slack[query[last]])
+        return query[rank < k], donor[rank < k], apart[rank < k]
+
+    pairs, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    for gap, at in zip(gaps, groups):
+        some = np.flatnonzero(gap <= limit)
+        squares = about(some, at)
+        row, col = np.nonzero((squares <= limit[some, None]) & (squares < np.inf))
+        query, donor = some[row], at[col]
+        pairs.append((query, donor, ((qx[query] - dx[donor]) ** 2).sum(axis=1)))
+        held += len(query)
+        if held > MOST_PAIRS:
+            pairs, held = [best(pairs)], 0
+    return best(pairs)
 
 
 def knn_topk(queries: DataFrame, donors: DataFrame, qkey: str, features: list[str], k: int,
@@ -62,36 +129,22 @@ def knn_topk(queries: DataFrame, donors: DataFrame, qkey: str, features: list[st
     out_names = [f.name for f in out_fields]
 
     def cell(qdf: pd.DataFrame, ddf: pd.DataFrame) -> pd.DataFrame:
+        # Rows with an unknown or infinite feature are near to none.
+        qdf, ddf = (df[np.isfinite(df[fcols].to_numpy(float)).all(axis=1)] for df in (qdf, ddf))
         if len(qdf) == 0 or len(ddf) == 0:
             return pd.DataFrame({c: [] for c in out_names})
         qx = qdf[fcols].to_numpy(float)
         dx = ddf[fcols].to_numpy(float)
-        dn = (dx * dx).sum(axis=1)
-        order_keys = [ddf[c].to_numpy() for c in reversed(ocols)]
-        xk = ddf["_xk"].to_numpy() if exclude_same_key else None
-        qk = qdf["_qk"].to_numpy()
-        picks_q, picks_d, picks_dist = [], [], []
+        place = np.empty(len(dx), np.int64)
+        place[np.lexsort([ddf[c].to_numpy() for c in reversed(ocols)])] = np.arange(len(dx))
+        groups, qk, picks = boxes(dx), qdf["_qk"].to_numpy(), []
         for start in range(0, len(qx), QUERIES_AT_ONCE):
-            block = qx[start:start + QUERIES_AT_ONCE]
-            d2 = (block * block).sum(axis=1)[:, None] + dn[None, :] - 2.0 * block @ dx.T
-            np.maximum(d2, 0.0, out=d2)
-            if xk is not None:
-                d2[qk[start:start + QUERIES_AT_ONCE][:, None] == xk[None, :]] = np.inf
-            kk = min(k, d2.shape[1])
-            kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-            for i in range(len(block)):
-                if not np.isfinite(kth[i]):
-                    cand = np.flatnonzero(np.isfinite(d2[i]))
-                else:
-                    cand = np.flatnonzero(d2[i] <= kth[i])
-                if len(cand) == 0:
-                    continue
-                sel = np.lexsort([key[cand] for key in order_keys] + [d2[i, cand]])[:kk]
-                chosen = cand[sel]
-                picks_q.extend([start + i] * len(chosen))
-                picks_d.extend(chosen.tolist())
-                picks_dist.extend(np.sqrt(d2[i, chosen]).tolist())
-        res = {"_qk": qk[picks_q], "dist": picks_dist}
+            part = slice(start, start + QUERIES_AT_ONCE)
+            barred = (qk[part], ddf["_xk"].to_numpy()) if exclude_same_key else None
+            query, donor, apart = nearest_donors(qx[part], dx, k, place, groups, barred)
+            picks.append((query + start, donor, np.sqrt(apart)))
+        picks_q, picks_d, dist = (np.concatenate(c) for c in zip(*picks))
+        res = {"_qk": qk[picks_q], "dist": dist}
         for c in ocols + ccols:
             res[c] = ddf[c].to_numpy()[picks_d]
         return pd.DataFrame(res)[out_names]
