@@ -124,19 +124,23 @@ def odd_letters(word: str) -> int:
 
 
 def keyed(words: DataFrame, order: GramOrder, pivots: bool) -> DataFrame:
+    """The words once per key. `mark` has the place of the prefix's last bigram above sixteen bits of odd letters.
+
+    Every word has dozens of keys and all of these rows are shuffled, so both numbers share a column.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, counts, lasts = [], [], []
+            keys, counts, marks = [], [], []
             for word in batch.word:
                 prefix = order.prefix(word)
                 found = pivot_keys(word, order.pivots(word, prefix)) if pivots else prefix_keys(word, prefix)
                 keys += map(xxhash.xxh3_64_intdigest, found)
                 counts.append(len(found))
-                lasts.append(order.last(word, prefix))
-            rows = batch.assign(last=lasts, odd=batch.word.map(odd_letters)).iloc[np.repeat(np.arange(len(batch)), counts)]
+                marks.append(order.last(word, prefix) << 16 | odd_letters(word))
+            rows = batch.assign(mark=marks).iloc[np.repeat(np.arange(len(batch)), counts)]
             yield rows.assign(key=np.array(keys, np.uint64).view(np.int64))
 
-    return words.select("word", "n").mapInPandas(run, "word string, n long, last int, odd int, key long")
+    return words.select("word", "n").mapInPandas(run, "word string, n long, mark long, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -155,9 +159,9 @@ def near_words(words: DataFrame) -> DataFrame:
     order = GramOrder(dict(words.select(grams.alias("gram")).groupBy("gram").count().collect()))
     pivots = keyed(words, order, pivots=True)
     prefixes = keyed(words, order, pivots=False).select(
-        "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
-        F.col("odd").alias("other_odd"))
-    one_way = (pivots.join(prefixes, "key").where("last <= other_last and bit_count(odd ^ other_odd) <= 2 and word != other")
+        "key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("mark").alias("other_mark"))
+    may_be_near = "mark >> 16 <= other_mark >> 16 and bit_count((mark ^ other_mark) & 65535) <= 2 and word != other"
+    one_way = (pivots.join(prefixes, "key").where(may_be_near)
                .where(F.levenshtein("word", "other", 1) == 1))
     sides = F.array(F.struct("word", "n", "other", "other_n"),
                     F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),

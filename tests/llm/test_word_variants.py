@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from tablelearn.llm import word_variants
 from tablelearn.llm.word_variants import group_variants
 
 
@@ -52,3 +53,13 @@ def test_variants_equal_those_of_all_pairs(spark):
     assert {tuple(r) for r in found} == rows
     assert any(form and root != form for _, form, root, *_ in rows)
     assert group_variants(table.limit(0)).count() == 0
+
+
+def test_rows_of_keys_are_narrow(spark):
+    """A word, its count, one number for both filters and the key; the filters' numbers can be told apart."""
+    order = word_variants.GramOrder({"ab": 3, "bc": 1, "cd": 2, "da": 5})
+    words = spark.createDataFrame([("abcda", 7)], "word string, n long")
+    rows = word_variants.keyed(words, order, pivots=False)
+    assert rows.columns == ["word", "n", "mark", "key"]
+    marks = {r.mark for r in rows.collect()}
+    assert marks == {2 << 16 | word_variants.odd_letters("abcda")}
