@@ -19,6 +19,8 @@ from tablelearn.session import ensure_checkpoint_dir
 PIECES_AT_ONCE = 40_000
 REMEMBERED_WORDS = 600_000
 DOCUMENTS_AT_ONCE = 1000
+#: New words that are encoded together; the tokenizer takes many times their size, which its process then keeps.
+NEW_WORDS_AT_ONCE = 16_000
 
 
 def default_tokenizer_path() -> str:
@@ -60,9 +62,9 @@ class WordTokenizer:
         # Special tokens are told by their case and their surroundings, so texts that may hold one are encoded whole.
         whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.special)}
         split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self._learn(new)
+        new = list(set().union(*split) - self.known.keys())
+        for start in range(0, len(new), NEW_WORDS_AT_ONCE):
+            self._learn(set(new[start:start + NEW_WORDS_AT_ONCE]))
         known = self.known.__getitem__
         found = [b"".join(map(known, words)) for words in split]
         for i in whole:

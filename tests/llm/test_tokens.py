@@ -74,6 +74,18 @@ def test_ids_of_random_texts_are_those_of_the_tokenizer():
             assert np.frombuffer(ids, "<u4").tolist() == right, repr(text)
 
 
+def test_many_new_words_are_encoded_in_parts(monkeypatch):
+    definition = open(default_tokenizer_path(), encoding="utf-8").read()
+    own, library = WordTokenizer(definition), Tokenizer.from_str(definition)
+    learn, sizes = own._learn, []
+    monkeypatch.setattr(own, "_learn", lambda new: (sizes.append(len(new)), learn(new)))
+    # Words made up for the test; many are another one with a full stop.
+    letters = "abcdefghijklmnopqrst"
+    text = " ".join(f"{a}{b}{c}{d}{end}" for a in letters for b in letters for c in letters for d in "xyz" for end in ("", "."))
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 48_000 and max(sizes) <= 16_000
+
+
 def test_each_piece_goes_where_the_squares_become_smallest():
     rng = np.random.default_rng(3)
     lengths, capacity = rng.integers(1, 13, 300), 12
