@@ -186,3 +186,14 @@ def test_tasks_get_the_leading_components_only(monkeypatch):
     monkeypatch.setattr(faces, "face_pca", lambda spark, data_dir: (None, pca))
     faces.face_pca_reconstruct(None, "")
     assert len(sizes) == 2 and max(sizes) < 60_000
+
+
+def test_python_workers_get_few_vectors_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    before = spark.conf.get(vectors.BATCH_ROWS)
+    rows = spark.range(3000, numPartitions=1).mapInArrow(sizes, "n long")
+    found = [r.n for r in vectors.stored(rows, f"{tmp_path}/sizes", 4096).collect()]
+    assert sum(found) == 3000 and max(found) <= 512 and spark.conf.get(vectors.BATCH_ROWS) == before
