@@ -197,3 +197,16 @@ def test_python_workers_get_few_vectors_at_a_time(spark, tmp_path):
     rows = spark.range(3000, numPartitions=1).mapInArrow(sizes, "n long")
     found = [r.n for r in vectors.stored(rows, f"{tmp_path}/sizes", 4096).collect()]
     assert sum(found) == 3000 and max(found) <= 512 and spark.conf.get(vectors.BATCH_ROWS) == before
+
+
+@pytest.mark.parametrize("rank", [5, 90, 400])
+def test_leading_axes_equal_those_of_the_whole_decomposition(monkeypatch, rank):
+    x = np.random.default_rng(8).normal(size=(rank, 320)) * np.linspace(3, 1, rank)[:, None]
+    cov = x.T @ x
+    values, vecs = np.linalg.eigh(cov)
+    whole = []
+    plain = np.linalg.eigh
+    monkeypatch.setattr(np.linalg, "eigh", lambda m: whole.append(len(m)) or plain(m))
+    found, axes = faces.principal_axes(cov, 5)
+    assert np.allclose(found, values[:-6:-1]) and np.allclose(np.abs((axes * vecs[:, :-6:-1].T).sum(axis=1)), 1)
+    assert (axes[np.arange(5), np.abs(axes).argmax(axis=1)] > 0).all() and max(whole) < 320
