@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ LEAST_RATIO, ACCIDENTS = 20.0, 5.0
 STRENGTH_LIMIT = 30.0
 #: Smaller chances are left out of a text's score; a long text would gather many of them.
 LEAST_CHANCE = 0.1
-#: Bytes of text that are scored side by side.
-SCORED_AT_ONCE = 1 << 21
+#: Bytes of text that are scored side by side, and texts that are taken out of a batch at once.
+SCORED_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 500
 
 
 @dataclass
@@ -237,12 +237,16 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, text_col: str = "text"
     Only the text decides. Null and empty texts get the score of a text without words, and no spans. Columns with these
     names are replaced, all others and all rows stay.
     """
-    @F.pandas_udf("score double, toxic_spans string")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        texts = texts.tolist()
-        parts = [score_texts(texts[part], model) for part in in_parts(texts, SCORED_AT_ONCE)]
-        return pd.DataFrame({"score": [score for scores, _ in parts for score in scores],
-                             "toxic_spans": pd.Series([span for _, spans in parts for span in spans], dtype=object)})
+    @F.arrow_udf("score double, toxic_spans string")
+    def scored(texts: pa.Array) -> pa.Array:
+        scores, spans = [np.zeros(0)], []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+            for part in in_parts(some, SCORED_AT_ONCE):
+                found = score_texts(some[part], model)
+                scores.append(found[0])
+                spans += found[1]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(spans, pa.string())], ["score", "toxic_spans"])
 
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("score", "toxic_spans")]
     found = scored(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary"))
