@@ -18,6 +18,9 @@ SPACE = "\u2581"
 REMEMBERED_SEGMENTS = 1_000_000
 #: Documents whose segments are looked up together.
 DOCUMENTS_AT_ONCE = 200
+#: Symbols up to which looking through all pairs for the best one is quicker than keeping an agenda.
+SHORT = 50
+NEVER = float("inf")
 OUTPUT_SCHEMA = "ids binary, decoded string"
 
 
@@ -50,14 +53,35 @@ class PieceEncoder:
         """Segments end before white space and, if no piece joins letters to them, before full stops and commas."""
         if any("\n" in p for p in self.ids) or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             return "(?s).+"
-        plain = f"{SPACE}*+[^{SPACE}\n]++|{SPACE}++|\n"
+        plain = " *+[^ \n]++| ++|\n"
         if any(re.search(r"[^\W\d_][.,]", p) for p in self.ids):
             return plain
-        return rf"{SPACE}*+[^\W\d_]++(?=[.,\n{SPACE}]|$)|{plain}"
+        return rf" *+[^\W\d_]++(?=[.,\n ]|$)|{plain}"
 
     def merge(self, segment: str) -> list[int]:
-        """Ids of one segment: an agenda of adjacent pairs, by score and then from the left, until no pair is a piece."""
-        symbols = list(segment)
+        """Ids of one segment: adjacent pairs are merged by score and then from the left, until no pair is a piece."""
+        symbols = list(segment.replace(" ", SPACE))
+        out: list[int] = []
+        for symbol in self._merge_short(symbols) if len(symbols) <= SHORT else self._merge_long(symbols):
+            known = self.ids.get(symbol)
+            out += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode("utf-8", "replace")]
+        return out
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        cost = self.costs.get
+        pairs = [cost(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while pairs and (least := min(pairs)) < NEVER:
+            at = pairs.index(least)
+            del pairs[at]
+            merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
+            if at:
+                pairs[at - 1] = cost(symbols[at - 1] + merged, NEVER)
+            if at < len(pairs):
+                pairs[at] = cost(merged + symbols[at + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[str]) -> list[str]:
+        """The same with an agenda of pairs, so that the time hardly grows faster than the number of symbols."""
         last = len(symbols)
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
         costs, agenda = self.costs, []
@@ -82,17 +106,12 @@ class PieceEncoder:
                 pair = symbols[previous] + merged
                 if pair in costs:
                     heapq.heappush(agenda, (costs[pair], previous, left, pair))
-        out: list[int] = []
-        for symbol in symbols:
-            if symbol:
-                known = self.ids.get(symbol)
-                out += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode("utf-8", "replace")]
-        return out
+        return [symbol for symbol in symbols if symbol]
 
     def _learn(self, segments: set[str]) -> None:
         """Remember the ids of new segments, which have to be those of the library. It sees each behind a line break, which keeps it apart."""
         new = list(segments)
-        checked = self.library.encode(["\n" + s.replace(SPACE, " ") for s in new], num_threads=1)
+        checked = self.library.encode(["\n" + s for s in new], num_threads=1)
         for segment, ids in zip(new, checked):
             merged = self.merge(segment)
             if merged != ids[2:]:
@@ -104,8 +123,8 @@ class PieceEncoder:
         """Ids of every text with begin and end id, as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_SEGMENTS:
             self.known.clear()
-        split = [self.segment.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = set().union(*split) - self.known.keys()
+        split = [self.segment.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        new = set().union(*split).difference(self.known)
         if new:
             self._learn(new)
         known, begin, end = self.known.__getitem__, struct.pack("<I", self.begin), struct.pack("<I", self.end)
