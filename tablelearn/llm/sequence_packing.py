@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tablelearn.session import ensure_checkpoint_dir
 
@@ -21,6 +22,8 @@ REMEMBERED_WORDS = 600_000
 DOCUMENTS_AT_ONCE = 1000
 #: New words that are encoded together; the tokenizer takes many times their size, which its process then keeps.
 NEW_WORDS_AT_ONCE = 16_000
+#: Words of letters that make up one text for the tokenizer; longer texts take it more time per word.
+WORDS_OF_A_TEXT = 60
 
 
 def default_tokenizer_path() -> str:
@@ -32,22 +35,32 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Lower-case ASCII letters need no normalizing, which takes a good part of the time. Both share the vocabulary.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         ends = [token.endswith("</w>") for token, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self.ends = np.array(ends)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new words. Letters are one closed run of tokens each, so many can be encoded as one text."""
-        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and only_letters(w[:-1])}
-        words = [w for w in new.union(stems.values()) if only_letters(w) and w not in self.known]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+    def _learn_letters(self, words: list[str], tokenizer: Tokenizer) -> None:
+        """Remember the ids of words of letters. Each is one closed run of tokens, so many can be encoded as one text."""
+        texts = [" ".join(words[i:i + WORDS_OF_A_TEXT]) for i in range(0, len(words), WORDS_OF_A_TEXT)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for text in found for i in text.ids], "<u4")
         cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
         if len(cuts) == len(words):
             packed, start = ids.tobytes(), 0
             for word, end in zip(words, cuts.tolist()):
                 self.known[word] = packed[start:end]
                 start = end
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words."""
+        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and only_letters(w[:-1])}
+        words = [w for w in new.union(stems.values()) if only_letters(w) and w not in self.known]
+        self._learn_letters([w for w in words if w.isascii()], self.plain)
+        self._learn_letters([w for w in words if not w.isascii()], self.tokenizer)
         others = [w for w in {*new, *stems.values(), ".", ","} if w not in self.known and w not in stems]
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
@@ -62,7 +75,7 @@ class WordTokenizer:
         # Special tokens are told by their case and their surroundings, so texts that may hold one are encoded whole.
         whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.special)}
         split = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lowered)]
-        new = list(set().union(*split) - self.known.keys())
+        new = list(set().union(*split).difference(self.known))
         for start in range(0, len(new), NEW_WORDS_AT_ONCE):
             self._learn(set(new[start:start + NEW_WORDS_AT_ONCE]))
         known = self.known.__getitem__

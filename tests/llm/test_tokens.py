@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -38,6 +39,25 @@ def test_merging_agrees_with_the_library_without_its_help():
     assert own.differing == 0
 
 
+def test_short_and_long_segments_are_merged_alike():
+    own, rng = encoder(open(default_model_path(), "rb").read()), random.Random(5)
+    for _ in range(300):
+        symbols = rng.choices("\u2581thenaiosr.,", k=rng.randint(0, 60))
+        assert own._merge_short(symbols[:]) == own._merge_long(symbols[:])
+
+
+@pytest.mark.parametrize("make", [lambda: PieceEncoder(open(default_model_path(), "rb").read()),
+                                  lambda: WordTokenizer(open(default_tokenizer_path(), encoding="utf-8").read())])
+def test_looking_up_few_words_takes_no_longer_when_many_are_known(make):
+    own = make()
+    own.encode(["The end."])
+    own.known.update((f"{i} made up", b"") for i in range(500_000))
+    start = time.process_time()
+    for _ in range(200):
+        own.encode(["The end."])
+    assert time.process_time() - start < 0.5
+
+
 def test_other_ids_than_the_library_are_an_error():
     own = PieceEncoder(open(default_model_path(), "rb").read())
     own.merge = lambda segment: [0]
