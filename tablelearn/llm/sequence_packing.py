@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from tablelearn.llm.storage import frugal
 from tablelearn.session import ensure_checkpoint_dir
 
 #: Pieces that one task packs, and words remembered by a worker.
@@ -123,6 +124,9 @@ def token_pieces(rows: DataFrame, capacity: int = 4096, end_id: int = 1, text_co
                     [part.column(0).take(pa.array([i for i, _ in cut])), pa.array(starts // capacity, pa.int32()),
                      pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array(ids, pa.binary())], names=["key", "piece", "start", "length", "ids"])
+        # Workers outlive their tasks, and later steps need the room.
+        own.known.clear()
+        pa.default_memory_pool().release_unused()
 
     source = rows.select(F.col(key_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
@@ -174,7 +178,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     ensure_checkpoint_dir(pieces.sparkSession)
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = pieces.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("length").alias("length"),
-                         F.monotonically_increasing_id().alias("place")).checkpoint()
+                         F.monotonically_increasing_id().alias("place"))
+    with frugal(pieces.sparkSession):
+        rows = rows.checkpoint()
     groups = max(1, -(-rows.count() // PIECES_AT_ONCE))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:

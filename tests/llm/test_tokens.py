@@ -6,12 +6,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tablelearn.llm.sentencepiece_codec import PieceEncoder, default_model_path, encode_texts, encoder
-from tablelearn.llm.sequence_packing import WordTokenizer, default_tokenizer_path, pack_pieces, sum_of_squares_places, token_pieces
+from tablelearn.llm.sequence_packing import WordTokenizer, default_tokenizer_path, pack_pieces, sum_of_squares_places, token_pieces, word_tokenizer
 
 TEXTS = [None, "", " ", "a", "The end.", "  two  spaces ", "line\nbreak\r\n\ttab", "naïve café, 東京 😀", "▁mark", "a\x00b",
          "<s> </s> <unk>", "don't stop... now.", "word " * 3000, "x" * 5000, "é combining", "Same", "Same"]
@@ -106,6 +107,26 @@ def test_many_new_words_are_encoded_in_parts(monkeypatch):
     assert sum(sizes) == 48_000 and max(sizes) <= 16_000
 
 
+def test_workers_forget_the_words_of_a_finished_task(spark):
+    definition = open(default_tokenizer_path(), encoding="utf-8").read()
+    token_pieces(rows(spark)).collect()
+
+    def known(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(word_tokenizer(definition).known)]})
+
+    assert {r.n for r in spark.range(8, numPartitions=8).mapInArrow(known, "n long").collect()} == {0}
+
+
+def test_packing_takes_few_documents_at_a_time(spark):
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"length": [1] * batch.num_rows, "together": [batch.num_rows] * batch.num_rows})
+
+    pieces = spark.range(3000, numPartitions=1).mapInArrow(lengths, "length long, together long")
+    assert pack_pieces(pieces).agg({"together": "max"}).first()[0] <= 1000
+
+
 def test_each_piece_goes_where_the_squares_become_smallest():
     rng = np.random.default_rng(3)
     lengths, capacity = rng.integers(1, 13, 300), 12
