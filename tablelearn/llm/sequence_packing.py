@@ -112,6 +112,8 @@ def token_pieces(rows: DataFrame, capacity: int = 4096, end_id: int = 1, text_co
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def run(batches):
+        # A task has one core; the tokenizer's own threads would wait for work on those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         own = word_tokenizer(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
